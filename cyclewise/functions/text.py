@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _normalizer(form: str):
@@ -22,8 +23,8 @@ def _normalizer(form: str):
     return apply
 
 
-_nfc_strip = F.pandas_udf(_normalizer("NFC"), "string")
-_nfkc_strip = F.pandas_udf(_normalizer("NFKC"), "string")
+_nfc_strip = F.pandas_udf(_normalizer("NFC"), T.StringType())
+_nfkc_strip = F.pandas_udf(_normalizer("NFKC"), T.StringType())
 
 
 def nfc_trim(text: Column) -> Column:
