@@ -115,14 +115,11 @@ def unknown_station_rides(trips: DataFrame, states: DataFrame) -> DataFrame:
     return counts.join(known, "station_id", "left_anti")
 
 
-def station_current_state(states: DataFrame) -> DataFrame:
-    """Each station's row in the latest snapshot listing it.
-
-    Latest compares the first 19 characters of the snapshot time; among equal
-    times the smallest position wins. ``max`` over a struct is a partial
-    aggregate, so a station listed in every snapshot costs one row per task.
-    Keeps ``pos`` for later merges.
-    """
+def latest_station_rows(rows: DataFrame) -> DataFrame:
+    """One row per station id: the latest by the first 19 characters of the
+    snapshot time, then the smallest position (remaining fields break exact
+    ties). ``max`` over a struct is a partial aggregate, so a station listed in
+    every snapshot costs one row per task. Keeps ``pos`` for later merges."""
     fields = [c for c in CURRENT_STATE_COLUMNS if c != "id"]
     order = F.struct(
         tp.time19(F.col("snapshot_time")).alias("t"),
@@ -130,29 +127,21 @@ def station_current_state(states: DataFrame) -> DataFrame:
         *[F.col(c) for c in fields],
         F.col("pos"),
     )
-    latest = (
-        states.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max(order).alias("s"))
-    )
+    latest = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max(order).alias("s"))
     return latest.select("id", *[F.col("s").getField(c).alias(c) for c in fields], F.col("s.pos").alias("pos"))
 
 
+def station_current_state(states: DataFrame) -> DataFrame:
+    """Each station's row in the latest snapshot listing it."""
+    return latest_station_rows(states.select(*CURRENT_STATE_COLUMNS, "pos"))
+
+
 def merge_current_state(stored: DataFrame, incoming_states: DataFrame) -> DataFrame:
     """Upsert of new snapshot rows into a stored current-state dimension: the
-    later snapshot (then the smaller position) wins per id."""
-    incoming = station_current_state(incoming_states)
+    later snapshot (then the smaller position) wins per id, so an older
+    snapshot arriving late never replaces a newer one."""
     cols = CURRENT_STATE_COLUMNS + ["pos"]
-    both = stored.select(cols).unionByName(incoming.select(cols))
-    fields = [c for c in CURRENT_STATE_COLUMNS if c != "id"]
-    order = F.struct(
-        tp.time19(F.col("snapshot_time")).alias("t"),
-        (-F.col("pos")).alias("neg_pos"),
-        *[F.col(c) for c in fields],
-        F.col("pos"),
-    )
-    merged = both.groupBy("id").agg(F.max(order).alias("s"))
-    return merged.select("id", *[F.col("s").getField(c).alias(c) for c in fields], F.col("s.pos").alias("pos"))
+    return latest_station_rows(stored.select(cols).unionByName(incoming_states.select(cols)))
 
 
 def station_capacity_demand(trips: DataFrame, current: DataFrame) -> DataFrame:
