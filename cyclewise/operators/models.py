@@ -76,53 +76,61 @@ def ride_features(trips: DataFrame) -> DataFrame:
 OCCASIONAL, ANNUAL = 2, 1
 
 
-def user_type_classifier(trips: DataFrame, seed: int = 11, holdout: float = 0.2):
+def user_type_classifier(trips: DataFrame, seed: int = 11, holdout: float = 0.2, max_iter: int = 25):
     """Logistic regression telling occasional users (type 2) from annual
     members (type 1) by ride features, with classes weighted to balance.
 
-    Returns ``(scores, metrics)``: one score row per ride, and a one-row
-    DataFrame with held-out accuracy, balanced accuracy and the size of
-    each split.
+    The labelled feature rows are persisted while the model trains (the
+    optimiser passes over them once per iteration) and released afterwards.
+    Returns ``(scores, metrics)``: one score row per ride (lazy), and a
+    one-row DataFrame with held-out accuracy, balanced accuracy and the size
+    of each split.
     """
-    feats = ride_features(trips)
-    labeled = feats.filter(F.col("user_type").isin(OCCASIONAL, ANNUAL)).withColumn(
-        "label", (F.col("user_type") == OCCASIONAL).cast("double")
+    spark = trips.sparkSession
+    columns = ["ride_id", "user_type", "hour_sin", "hour_cos", "log_duration", "round_trip", "age_code", "weekday"]
+    feats = ride_features(trips).select(columns)
+    labeled = (
+        feats.filter(F.col("user_type").isin(OCCASIONAL, ANNUAL))
+        .withColumn("label", (F.col("user_type") == OCCASIONAL).cast("double"))
+        .persist()
     )
-    train, test = labeled.randomSplit([1 - holdout, holdout], seed=seed)
-    share = train.agg(F.avg("label")).scalar()
-    weighted = train.withColumn(
-        "w", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
-    )
-    encoder = OneHotEncoder(
-        inputCols=["age_code", "weekday"], outputCols=["age_vec", "weekday_vec"], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(
-        inputCols=["hour_sin", "hour_cos", "log_duration", "round_trip", "age_vec", "weekday_vec"],
-        outputCol="features",
+    try:
+        train, test = labeled.randomSplit([1 - holdout, holdout], seed=seed)
+        counts = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("share")).first()
+        share = min(max(counts.share or 0.0, 1e-6), 1 - 1e-6)
+        weighted = train.withColumn(
+            "w", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+        )
+        encoder = OneHotEncoder(
+            inputCols=["age_code", "weekday"], outputCols=["age_vec", "weekday_vec"], handleInvalid="keep"
+        )
+        assembler = VectorAssembler(
+            inputCols=["hour_sin", "hour_cos", "log_duration", "round_trip", "age_vec", "weekday_vec"],
+            outputCol="features",
+        )
+        lr = LogisticRegression(weightCol="w", maxIter=max_iter, regParam=0.01)
+        model = Pipeline(stages=[encoder, assembler, lr]).fit(weighted)
+        p = vector_to_array(F.col("probability"))[1]
+        held = model.transform(test).select("label", (p >= 0.5).cast("double").alias("pred"))
+        m = held.agg(
+            F.avg((F.col("label") == F.col("pred")).cast("double")).alias("accuracy"),
+            F.avg(F.when(F.col("label") == 1, F.col("pred"))).alias("tpr"),
+            F.avg(F.when(F.col("label") == 0, 1 - F.col("pred"))).alias("tnr"),
+            F.count(F.lit(1)).alias("test_rows"),
+        ).first()
+    finally:
+        labeled.unpersist()
+    balanced = None if m.tpr is None or m.tnr is None else (m.tpr + m.tnr) / 2
+    metrics = spark.createDataFrame(
+        [(m.accuracy, balanced, m.test_rows, counts.n)],
+        "accuracy double, balanced_accuracy double, test_rows bigint, train_rows bigint",
     )
-    lr = LogisticRegression(weightCol="w", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[encoder, assembler, lr]).fit(weighted)
-    p = vector_to_array(F.col("probability"))[1]
     scored = model.transform(feats).select(
         "ride_id",
         "user_type",
         p.alias("p_occasional"),
         F.when(p >= 0.5, F.lit(OCCASIONAL)).otherwise(F.lit(ANNUAL)).alias("predicted_user_type"),
     )
-    held = model.transform(test).select("label", (p >= 0.5).cast("double").alias("pred"))
-    metrics = held.agg(
-        F.avg((F.col("label") == F.col("pred")).cast("double")).alias("accuracy"),
-        (
-            (
-                F.sum(F.when((F.col("label") == 1) & (F.col("pred") == 1), 1.0))
-                / F.sum(F.when(F.col("label") == 1, 1.0))
-                + F.sum(F.when((F.col("label") == 0) & (F.col("pred") == 0), 1.0))
-                / F.sum(F.when(F.col("label") == 0, 1.0))
-            )
-            / 2
-        ).alias("balanced_accuracy"),
-        F.count(F.lit(1)).alias("test_rows"),
-    ).withColumn("train_rows", F.lit(train.count()))
     return scored, metrics
 
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from cyclewise.sources.trips import read_trips, write_trips
 from cyclewise.storage import write_new_version
 from cyclewise.workspace import new_location
 
+PARALLEL_REPORTS = 4
+
 Report = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
 # Report name -> builder of (trips, states, first_states, code_book).
@@ -62,14 +66,19 @@ def write_annual_reports(
     write_station_states(station_states(staged_feed), f"{staging}/states", mode="errorifexists")
     staged_states = read_station_states(spark, f"{staging}/states")
     firsts = first_station_states(staged_feed)
-    counts = []
-    for name, build in REPORTS.items():
-        path = write_new_version(build(staged_trips, staged_states, firsts, code_book), f"{out}/{name}/year={year}")
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
-                F.lit(name).alias("report"), "rows_written"
-            )
+
+    @inheritable_thread_target
+    def write_one(name: str) -> DataFrame:
+        built = REPORTS[name](staged_trips, staged_states, firsts, code_book)
+        path = write_new_version(built, f"{out}/{name}/year={year}")
+        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
+            F.lit(name).alias("report"), "rows_written"
         )
+
+    # The reports are small, independent jobs over the staged tables; running
+    # a few at once keeps the cluster busy instead of idling between them.
+    with ThreadPoolExecutor(max_workers=PARALLEL_REPORTS) as pool:
+        counts = list(pool.map(write_one, REPORTS))
     return reduce(DataFrame.unionByName, counts)
 
 
