@@ -60,7 +60,7 @@ def user_type_report(trips: DataFrame, code_book: DataFrame) -> DataFrame:
     )
 
 
-def type_ratio(trips: DataFrame, numerator: int = 3, denominator: int = 2) -> DataFrame:
+def user_type_ratio(trips: DataFrame, numerator: int = 3, denominator: int = 2) -> DataFrame:
     """Rides of one user type per ride of another; NULL when the latter has none."""
     num = F.count_if(F.col("user_type") == numerator).cast("bigint")
     den = F.count_if(F.col("user_type") == denominator).cast("bigint")
@@ -244,3 +244,23 @@ def zip_code_activity(trips: DataFrame) -> DataFrame:
         F.sum("rides").cast("bigint").alias("rides"),
         F.count_distinct("user_day_code").cast("bigint").alias("user_days"),
     )
+
+
+def rides_by_month(trips: DataFrame) -> DataFrame:
+    """``(year, month, rides)`` by departure month; NULL months left out."""
+    return monthly_ride_averages(trips).select("year", "month", "rides")
+
+
+def active_days_by_month(trips: DataFrame) -> DataFrame:
+    """``(year, month, active_days)``: days of the month with at least one ride."""
+    return monthly_ride_averages(trips).select("year", "month", "active_days")
+
+
+def age_histogram(trips: DataFrame) -> DataFrame:
+    """``(age, rides)`` for exactly the codes 0-6, absent codes counted 0."""
+    spark = trips.sparkSession
+    codes = spark.range(0, 7).select(F.col("id").cast("int").alias("age"))
+    counts = rides_by(trips.filter(F.col("age").between(0, 6)), "age")
+    return codes.join(counts, "age", "left").select(
+        "age", F.coalesce(F.col("rides"), F.lit(0)).cast("bigint").alias("rides")
+    )

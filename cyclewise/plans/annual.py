@@ -39,7 +39,7 @@ Report = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 # Report name -> builder of (trips, states, first_states, code_book).
 REPORTS: dict[str, Report] = {
     "user_type_report": lambda t, s, f, c: usage.user_type_report(t, c),
-    "employee_occasional_ratio": lambda t, s, f, c: usage.type_ratio(t, 3, 2),
+    "employee_occasional_ratio": lambda t, s, f, c: usage.user_type_ratio(t, 3, 2),
     "popular_stations_report": lambda t, s, f, c: stations.popular_stations_report(t, s, 10),
     "top_station_probe": lambda t, s, f, c: stations.top_station_probe(t, f),
     "monthly_ride_averages": lambda t, s, f, c: usage.monthly_ride_averages(t),

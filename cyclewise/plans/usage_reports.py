@@ -34,7 +34,7 @@ LEFT JOIN (SELECT DISTINCT code, label FROM code_book WHERE field = 'user_type')
 
 def employee_occasional_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff rides per occasional-user ride."""
-    return usage.type_ratio(tables.trips(spark, tables_dir), numerator=3, denominator=2)
+    return usage.user_type_ratio(tables.trips(spark, tables_dir), numerator=3, denominator=2)
 
 
 EMPLOYEE_OCCASIONAL_RATIO_SQL = with_views(

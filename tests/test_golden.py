@@ -83,7 +83,7 @@ def test_time_parts_and_period(trips):
 
 def test_user_types_and_ratio(trips):
     assert _d(usage.rides_by(trips, "user_type"), "user_type", "rides") == {0: 1, 1: 6, 2: 1, 3: 2}
-    assert usage.type_ratio(trips).first().ratio == 2.0
+    assert usage.user_type_ratio(trips).first().ratio == 2.0
 
 
 def test_rankings(trips):
