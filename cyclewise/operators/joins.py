@@ -22,8 +22,11 @@ def lookup_join(
     row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join ``big`` to ``small``; broadcast ``small`` only if it has at most
-    ``row_limit`` rows (counted once here, then kept in memory)."""
-    small = small.persist()
+    ``row_limit`` rows. The count is one extra job over the small side, whose
+    lineage should be cheap (a dimension built from a narrow scan).
+
+    Broadcasting also keeps a hot join key (one station or code holding a
+    third of all rides) from landing in a single shuffle partition."""
     if small.count() <= row_limit:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cyclewise.functions import geo
 from cyclewise.functions import timeparts as tp
 from cyclewise.operators.calendar import with_date
+from cyclewise.operators.joins import lookup_join
 
 
 def daily_departures(trips: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def duration_outliers(trips: DataFrame, min_group: int = 20, z_limit: float = 3.
         dev = valid.join(med, keys).groupBy(*keys).agg(
             F.percentile_approx(F.abs(F.col("x") - F.col(f"{name}_med")), 0.5, 1000).alias(f"{name}_mad")
         )
-        scored = scored.join(med.join(dev, keys), keys, "left")
+        scored = lookup_join(scored, med.join(dev, keys), keys, "left")
     med = F.coalesce(
         *[F.when(F.col(f"{n}_n") >= min_group, F.col(f"{n}_med")) for n, _ in levels[:2]], F.col("hour_med")
     )

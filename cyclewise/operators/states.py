@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions import timeparts as tp
 from cyclewise.functions.text import nfc_trim
+from cyclewise.operators.joins import lookup_join
 
 
 def _normalized_texts(states: DataFrame, column: str) -> DataFrame:
@@ -26,9 +27,10 @@ def _normalized_texts(states: DataFrame, column: str) -> DataFrame:
 
 
 def _with_normalized(states: DataFrame, column: str) -> DataFrame:
-    m = _normalized_texts(states, column).withColumnRenamed(column, "_raw")
-    joined = states.join(m, states[column].eqNullSafe(m["_raw"]), "left")
-    return joined.drop("_raw")
+    """Adds the NFC-trimmed text and comparison key of ``column``; a NULL
+    text keeps NULLs (no mapping row matches it)."""
+    mapping = _normalized_texts(states.filter(F.col(column).isNotNull()), column)
+    return lookup_join(states, mapping, column, "left")
 
 
 def first_per_time(states: DataFrame) -> DataFrame:

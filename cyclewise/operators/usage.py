@@ -232,14 +232,18 @@ def zip_code_activity(trips: DataFrame) -> DataFrame:
 
     Codes are NFKC-normalised and trimmed in Python, but only once per distinct
     raw code: rides are first reduced to (raw code, rider-day) pairs, the
-    distinct raw codes are normalised, and the mapping is joined back.
+    distinct raw codes (a narrow one-column scan) are normalised, and the
+    mapping is joined back through a size-checked broadcast, so a hot code
+    (say, the empty one) never piles up in one shuffle partition.
     """
     from cyclewise.functions.text import nfkc_trim
+    from cyclewise.operators.joins import lookup_join
 
     pairs = trips.groupBy("zip_code", "user_day_code").agg(ride_count())
-    mapping = pairs.select("zip_code").distinct().withColumn("zip", nfkc_trim(F.col("zip_code")))
+    codes = trips.select("zip_code").filter(F.col("zip_code").isNotNull()).distinct()
+    mapping = codes.withColumn("zip", nfkc_trim(F.col("zip_code")))
     mapping = mapping.withColumn("zip", F.when(F.length("zip") > 0, F.col("zip")))
-    joined = pairs.join(mapping, pairs["zip_code"].eqNullSafe(mapping["zip_code"]), "left")
+    joined = lookup_join(pairs, mapping, "zip_code", "left")
     return joined.groupBy("zip").agg(
         F.sum("rides").cast("bigint").alias("rides"),
         F.count_distinct("user_day_code").cast("bigint").alias("user_days"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.operators import quality
+from cyclewise.operators.joins import lookup_join
 from cyclewise.plans.sql_views import STATES_CTE, TRIPS_CTE, with_views
 from cyclewise.schemas import STATION_STATE_COLUMNS, TRIP_COLUMNS, TRIPS
 from cyclewise.sources import tables
@@ -171,7 +172,7 @@ def merge_redelivered(trips: DataFrame, accepted: DataFrame) -> DataFrame:
     winners = keyed.groupBy("ride_id").agg(
         F.max(F.struct("source_file", "line_no", *rest)).alias("w")
     ).select("ride_id", *[F.col("w").getField(c).alias(c) for c in rest])
-    kept = trips.join(winners.select("ride_id"), "ride_id", "left_anti")
+    kept = lookup_join(trips, winners.select("ride_id"), "ride_id", "left_anti")
     return kept.select(TRIP_COLUMNS).unionByName(winners.select(TRIP_COLUMNS))
 
 
