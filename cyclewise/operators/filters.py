@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.operators.usage import labels, with_day_part
-from cyclewise.schemas import TRIP_COLUMNS
 
 
 def trips_at_time(trips: DataFrame, time: str = "18:00:00") -> DataFrame:
@@ -51,7 +50,3 @@ def preview(df: DataFrame, k: int = 10, order_by: list[str] | None = None) -> Da
     answer repeatable. Plans as a per-task top-k heap."""
     cols = order_by or df.columns
     return df.orderBy(*[F.asc_nulls_last(c) for c in cols]).limit(k)
-
-
-def trip_columns(df: DataFrame) -> DataFrame:
-    return df.select(TRIP_COLUMNS)

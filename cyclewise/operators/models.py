@@ -20,6 +20,7 @@ from cyclewise.functions import geo
 from cyclewise.functions import timeparts as tp
 from cyclewise.operators.calendar import with_date
 from cyclewise.operators.joins import lookup_join
+from cyclewise.workspace import shared_dir
 
 
 def daily_departures(trips: DataFrame) -> DataFrame:
@@ -138,37 +139,52 @@ def user_type_classifier(trips: DataFrame, seed: int = 11, holdout: float = 0.2,
 def duration_outliers(trips: DataFrame, min_group: int = 20, z_limit: float = 3.5) -> DataFrame:
     """Rides whose duration is unusual for their route and hour of day.
 
-    For each (origin, destination, hour) the model learns the median and the
-    median absolute deviation (MAD) of log duration over positive durations;
-    groups with fewer than ``min_group`` rides fall back to the route, then
-    to the hour over all routes. A ride is flagged when its robust z-score
-    exceeds ``z_limit`` or its duration is missing or not positive.
+    The model learns the median and interquartile range (IQR) of log duration
+    over positive durations at three levels at once, in one GROUPING SETS
+    aggregate: (origin, destination, hour), (origin, destination) and hour.
+    A ride uses the most specific level with at least ``min_group`` rides.
+    It is flagged when its robust z-score, ``(x - median) / (IQR / 1.349)``,
+    exceeds ``z_limit``, or its duration is missing or not positive.
     """
+    spark = trips.sparkSession
+    shared_dir(spark)
     feats = ride_features(trips).withColumn(
         "x", F.when(F.col("travel_time") > 0, F.log(F.col("travel_time").cast("double")))
     )
-    levels = [
-        ("route_hour", ["start_station", "end_station", "hour_of_day"]),
-        ("route", ["start_station", "end_station"]),
-        ("hour", ["hour_of_day"]),
-    ]
-    scored = feats
-    for name, keys in levels:
-        valid = feats.filter(F.col("x").isNotNull())
-        med = valid.groupBy(*keys).agg(
-            F.percentile_approx("x", 0.5, 1000).alias(f"{name}_med"), F.count(F.lit(1)).alias(f"{name}_n")
-        )
-        dev = valid.join(med, keys).groupBy(*keys).agg(
-            F.percentile_approx(F.abs(F.col("x") - F.col(f"{name}_med")), 0.5, 1000).alias(f"{name}_mad")
+    keys = ["start_station", "end_station", "hour_of_day"]
+    levels = {"route_hour": keys, "route": ["start_station", "end_station"], "hour": ["hour_of_day"]}
+    q = F.percentile_approx("x", [0.25, 0.5, 0.75], 1000)
+    stats = (
+        feats.filter(F.col("x").isNotNull())
+        .groupingSets(list(levels.values()), *keys)
+        .agg(q.alias("q"), F.count(F.lit(1)).alias("n"), F.grouping_id(*keys).alias("g"))
+        .select(
+            *keys,
+            "g",
+            "n",
+            F.col("q")[1].alias("med"),
+            ((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349)).alias("spread"),
         )
-        scored = lookup_join(scored, med.join(dev, keys), keys, "left")
-    med = F.coalesce(
-        *[F.when(F.col(f"{n}_n") >= min_group, F.col(f"{n}_med")) for n, _ in levels[:2]], F.col("hour_med")
     )
-    mad = F.coalesce(
-        *[F.when(F.col(f"{n}_n") >= min_group, F.col(f"{n}_mad")) for n, _ in levels[:2]], F.col("hour_mad")
+    # One row per group of each level; written once so the size checks and
+    # the joins below read it instead of recomputing the quantiles.
+    stats = stats.checkpoint(eager=True)
+    gid = {"route_hour": 0, "route": 1, "hour": 6}
+    scored = feats
+    for name, cols in levels.items():
+        level = stats.filter(F.col("g") == gid[name]).select(
+            *cols,
+            F.col("n").alias(f"{name}_n"),
+            F.col("med").alias(f"{name}_med"),
+            F.col("spread").alias(f"{name}_spread"),
+        )
+        scored = lookup_join(scored, level, cols, "left")
+    specific = [n for n in levels if n != "hour"]
+    med = F.coalesce(*[F.when(F.col(f"{n}_n") >= min_group, F.col(f"{n}_med")) for n in specific], F.col("hour_med"))
+    spread = F.coalesce(
+        *[F.when(F.col(f"{n}_n") >= min_group, F.col(f"{n}_spread")) for n in specific], F.col("hour_spread")
     )
-    z = F.lit(0.6745) * (F.col("x") - med) / F.greatest(mad, F.lit(0.05))
+    z = (F.col("x") - med) / F.greatest(spread, F.lit(0.05))
     return scored.select(
         "ride_id",
         "start_station",

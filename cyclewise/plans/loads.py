@@ -24,7 +24,7 @@ from cyclewise.sources.stations import first_station_states as first_states
 from cyclewise.sources.stations import read_station_states, write_station_states
 from cyclewise.sources.trips import normalize_trips, read_trips, usage_period, write_trips
 from cyclewise.storage import child_names, latest_version_path, write_marker, write_new_version
-from cyclewise.workspace import new_location
+from cyclewise.workspace import new_location, shared_dir
 
 TRIP_COLS_SQL = ", ".join(TRIP_COLUMNS)
 
@@ -172,6 +172,10 @@ def merge_redelivered(trips: DataFrame, accepted: DataFrame) -> DataFrame:
     winners = keyed.groupBy("ride_id").agg(
         F.max(F.struct("source_file", "line_no", *rest)).alias("w")
     ).select("ride_id", *[F.col("w").getField(c).alias(c) for c in rest])
+    # The winners are read twice (the anti join and the union) and counted for
+    # the size check, so they are written once to the shared checkpoint folder.
+    shared_dir(trips.sparkSession)
+    winners = winners.checkpoint(eager=True)
     kept = lookup_join(trips, winners.select("ride_id"), "ride_id", "left_anti")
     return kept.select(TRIP_COLUMNS).unionByName(winners.select(TRIP_COLUMNS))
 

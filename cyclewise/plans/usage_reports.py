@@ -8,9 +8,8 @@ results in plain SQL over the input tables, as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cyclewise.operators import approx, usage
+from cyclewise.operators import approx, filters, usage
 from cyclewise.operators import calendar as cal
 from cyclewise.plans.sql_views import PARTS_CTE, TRIPS_CTE, with_views
 from cyclewise.schemas import TRIP_COLUMNS
@@ -158,7 +157,7 @@ FROM parts WHERE day_part IS NOT NULL GROUP BY day_part""",
 
 def rides_at_time(spark: SparkSession, tables_dir: str, time: str = "18:00:00") -> DataFrame:
     """Rides whose departure clock text equals ``time`` exactly."""
-    return tables.trips(spark, tables_dir).filter(F.col("hour") == time)
+    return filters.trips_at_time(tables.trips(spark, tables_dir), time)
 
 
 RIDES_AT_TIME_SQL = with_views(TRIPS_CTE, body="SELECT * FROM trips WHERE hour = '18:00:00'")
@@ -166,8 +165,7 @@ RIDES_AT_TIME_SQL = with_views(TRIPS_CTE, body="SELECT * FROM trips WHERE hour =
 
 def rides_in_month(spark: SparkSession, tables_dir: str, year: str = "2019", month: str = "02") -> DataFrame:
     """Rides that departed in a month, whatever file delivered them."""
-    t = tables.trips(spark, tables_dir)
-    return t.filter((F.col("year") == year) & (F.col("month") == month))
+    return filters.trips_in_month(tables.trips(spark, tables_dir), month, year)
 
 
 RIDES_IN_MONTH_SQL = with_views(TRIPS_CTE, body="SELECT * FROM trips WHERE year = '2019' AND month = '02'")
@@ -175,8 +173,7 @@ RIDES_IN_MONTH_SQL = with_views(TRIPS_CTE, body="SELECT * FROM trips WHERE year
 
 def night_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides that departed at night (hours 0-5 and 19-23)."""
-    t = usage.with_day_part(tables.trips(spark, tables_dir))
-    return t.filter(F.col("day_part") == "night").select(TRIP_COLUMNS)
+    return filters.night_trips(tables.trips(spark, tables_dir))
 
 
 NIGHT_RIDES_SQL = with_views(
@@ -186,8 +183,7 @@ NIGHT_RIDES_SQL = with_views(
 
 def day_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides that departed by day (hours 6-18)."""
-    t = usage.with_day_part(tables.trips(spark, tables_dir))
-    return t.filter(F.col("day_part") == "day").select(TRIP_COLUMNS)
+    return filters.day_trips(tables.trips(spark, tables_dir))
 
 
 DAY_RIDES_SQL = with_views(TRIPS_CTE, PARTS_CTE, body=f"SELECT {TRIP_COLS_SQL} FROM parts WHERE day_part = 'day'")
@@ -196,10 +192,7 @@ DAY_RIDES_SQL = with_views(TRIPS_CTE, PARTS_CTE, body=f"SELECT {TRIP_COLS_SQL} F
 def trips_with_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ride with readable user-type and age labels and its day part."""
     t = usage.with_day_part(tables.trips(spark, tables_dir))
-    book = tables.code_book(spark, tables_dir)
-    out = t.join(
-        F.broadcast(usage.labels(book, "user_type", "user_type", "user_type_label")), "user_type", "left"
-    ).join(F.broadcast(usage.labels(book, "ageRange", "age", "age_label")), "age", "left")
+    out = filters.code_labels(t, tables.code_book(spark, tables_dir))
     return out.select(
         "ride_id", "user_type", "age", "hour", "source_period", "user_type_label", "age_label", "day_part"
     )
@@ -218,12 +211,8 @@ LEFT JOIN (SELECT DISTINCT code, label FROM code_book WHERE field = 'ageRange')
 
 def ride_preview(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The first ``k`` rides in a fixed order (ride id, period, then the rest)."""
-    t = tables.trips(spark, tables_dir)
     rest = [c for c in TRIP_COLUMNS if c not in ("ride_id", "source_period")]
-    order = [F.asc_nulls_last("ride_id"), F.asc_nulls_last("source_period")] + [
-        F.asc_nulls_last(c) for c in rest
-    ]
-    return t.orderBy(*order).limit(k)
+    return filters.preview(tables.trips(spark, tables_dir), k, ["ride_id", "source_period", *rest])
 
 
 RIDE_PREVIEW_SQL = with_views(

@@ -7,7 +7,6 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from cyclewise.operators import models
 from cyclewise.plans import models as jobs
