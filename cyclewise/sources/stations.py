@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.schemas import (
     RAW_SNAPSHOT,
+    STATION,
     STATION_FIELDS,
     STATION_STATE_COLUMNS,
     STATION_STATES,
@@ -28,13 +29,36 @@ def station_period(source_file: Column) -> Column:
     return F.nullif(F.regexp_extract(source_file, STATION_PERIOD_PATTERN, 1), F.lit(""))
 
 
-def read_station_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read snapshot JSON with the declared schema; malformed lines fail the job."""
+def read_station_files(spark: SparkSession, paths: str | Sequence[str], strict: bool = False) -> DataFrame:
+    """Read snapshot JSON with the declared schema; malformed lines fail the job.
+
+    A missing key or an empty station list reads as NULLs; with ``strict``
+    such a line fails the read (``dock_bikes`` may still be absent).
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if strict:
+        check_station_files(spark, paths)
     raw = spark.read.schema(RAW_SNAPSHOT).option("mode", "FAILFAST").json(paths)
     return raw.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+def check_station_files(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Fail if a snapshot line lacks ``stations``, lists none, or its first
+    station lacks one of the station keys other than ``dock_bikes``."""
+    required = [f.name for f in STATION.fields if f.name != "dock_bikes"]
+    text = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_name").alias("source_file"), F.btrim(F.col("value")).alias("line")
+    ).filter(F.length("line") > 0)
+    doc = F.try_parse_json(F.col("line"))
+    first = F.try_variant_get(doc, "$.stations[0]", "variant")
+    missing = F.lit(False)
+    for key in required:
+        missing = missing | F.try_variant_get(first, f'$["{key}"]', "variant").isNull()
+    bad = text.filter(doc.isNull() | first.isNull() | missing).limit(1).collect()
+    if bad:
+        raise ValueError(f"incomplete snapshot line in {bad[0].source_file}")
+
+
 def station_states(feed: DataFrame) -> DataFrame:
     """Every station of every snapshot line, with its 0-based position.
 

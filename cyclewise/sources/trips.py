@@ -51,17 +51,37 @@ def normalize_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_usage_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_usage_files(spark: SparkSession, paths: str | Sequence[str], strict: bool = False) -> DataFrame:
     """Read usage JSON files with the declared schema; no inference pass.
 
     A malformed line or a missing file fails the job. Blank lines are skipped.
+    A missing key reads as NULL; with ``strict`` the files are first checked
+    line by line (the same checks as re-delivered lines get) and any line
+    missing a key or holding a wrongly typed value fails the read.
     Each row carries the name of the file it came from as ``source_file``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if strict:
+        check_usage_files(spark, paths)
     raw = spark.read.schema(RAW_TRIP).option("mode", "FAILFAST").json(paths)
     return raw.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+def check_usage_files(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Fail if any non-blank line of the files is not a complete usage record."""
+    from cyclewise.sources.usage_lines import parse_usage_lines
+
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    bad = parse_usage_lines(lines).filter(F.col("status") == "rejected").select("source_file", "reason")
+    first = bad.limit(1).collect()
+    if first:
+        raise ValueError(f"usage line rejected ({first[0].reason}) in {first[0].source_file}")
+
+
 def usage_file_paths(template: str, year: str, months: Iterable[int]) -> list[str]:
     """Paths of chosen monthly files from a template with a ``{period}`` field."""
     return [template.format(period=f"{year}{int(m):02d}") for m in months]

@@ -182,3 +182,27 @@ def test_results_do_not_depend_on_session_time_zone(spark, trips):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_strict_reads_fail_on_missing_keys(spark, files):
+    root = tempfile.mkdtemp(prefix="strict-")
+    path = os.path.join(root, "201803_Usage_Fleet.json")
+    ride = _ride(RIDES[0])
+    del ride["zip_code"]
+    with open(path, "w") as fh:
+        fh.write(json.dumps(_ride(RIDES[1])) + "\n" + json.dumps(ride) + "\n")
+    lax = read_usage_files(spark, path).collect()
+    assert len(lax) == 2 and sorted(r.zip_code is None for r in lax) == [False, True]
+    with pytest.raises(ValueError):
+        read_usage_files(spark, path, strict=True)
+    full = {k: 1 for k in ["activate", "name", "reservations_count", "light", "total_bases", "free_bases",
+                           "number", "longitude", "no_available", "address", "latitude", "id"]}
+    snap = os.path.join(root, "Fleet_Stations_201803.json")
+    with open(snap, "w") as fh:
+        fh.write(json.dumps({"_id": "t1", "stations": [full]}) + "\n")
+    assert read_station_files(spark, snap, strict=True).count() == 1
+    with open(snap, "a") as fh:
+        fh.write(json.dumps({"_id": "t2", "stations": []}) + "\n")
+    assert first_station_states(read_station_files(spark, snap)).filter("id IS NULL").count() == 1
+    with pytest.raises(ValueError):
+        read_station_files(spark, snap, strict=True)

@@ -36,3 +36,21 @@ CASES = [
 def test_matches_sql(spark, job, sql, folder):
     d = tables_dir(folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_upsert_keeps_the_latest_snapshot(spark):
+    from cyclewise.operators import stations as st
+    from cyclewise.schemas import STATION_STATES
+
+    def state(t, pos, sid, name, docks):
+        return (t, "201901", pos, sid, name, "1", "addr", "-0.3", "39.4", 20, 20 - docks, docks, 0, 1, 0)
+
+    # Made-up snapshot rows for the test.
+    newer = spark.createDataFrame([state("2019-01-02T10:00:00.000+0100", 0, 7, "New", 5),
+                                   state("2019-01-02T10:00:00.000+0100", 3, 8, "Eight", 1)], STATION_STATES)
+    older = spark.createDataFrame([state("2019-01-01T10:00:00.000+0100", 0, 7, "Old", 9),
+                                   state("2019-01-02T10:00:00Z", 1, 8, "Eight-b", 2)], STATION_STATES)
+    stored = st.station_current_state(newer)
+    merged = {r.id: (r.name, r.dock_bikes) for r in st.merge_current_state(stored, older).collect()}
+    # Station 7: the later time wins; station 8: equal 19-character time, the smaller position wins.
+    assert merged == {7: ("New", 5), 8: ("Eight-b", 2)}
