@@ -377,3 +377,26 @@ def station_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_flow_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of stations linked by at least five rides."""
     return network.connected_components(tables.trips(spark, tables_dir), min_rides=5)
+
+
+def station_rebalancing_need(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stations steadily lose bikes: net flow summarised over active days."""
+    return flows.rebalancing_need(flows.station_daily_net_flow(tables.trips(spark, tables_dir)))
+
+
+STATION_REBALANCING_NEED_SQL = with_views(
+    TRIPS_CTE,
+    """dated AS (
+  SELECT *, TRY_CAST(year || '-' || month || '-' || day AS DATE) AS d FROM trips
+  WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+)""",
+    """net AS (
+  SELECT station_id, d, sum(arr) - sum(dep) AS net_flow
+  FROM (SELECT start_station AS station_id, d, 1 AS dep, 0 AS arr FROM dated
+        UNION ALL SELECT end_station, d, 0, 1 FROM dated) e
+  WHERE station_id IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2
+)""",
+    body="""SELECT station_id, count(*) AS days, sum(net_flow)::BIGINT AS total_net_flow, avg(net_flow) AS avg_net_flow,
+       avg(CASE WHEN net_flow < 0 THEN 1.0 ELSE 0.0 END) AS losing_day_share, min(net_flow)::BIGINT AS worst_day_net_flow
+FROM net GROUP BY station_id""",
+)

@@ -28,6 +28,7 @@ CASES = [
     (sr.top_routes, sr.TOP_ROUTES_SQL),
     (sr.station_daily_net_flow, sr.STATION_DAILY_NET_FLOW_SQL),
     (sr.top_start_stations_by_month, sr.TOP_START_STATIONS_BY_MONTH_SQL),
+    (sr.station_rebalancing_need, sr.STATION_REBALANCING_NEED_SQL),
 ]
 
 
