@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewise.operators import models, stations
+from cyclewise.operators import models
+from cyclewise.plans.station_reports import current_dimension
 from cyclewise.sources import tables
 
 
@@ -30,5 +31,4 @@ def travel_time_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def station_location_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Stations grouped into areas by coordinates, with usage per area."""
-    current = stations.station_current_state(tables.states(spark, tables_dir))
-    return models.station_areas(current, tables.trips(spark, tables_dir), k=k)
+    return models.station_areas(current_dimension(spark, tables_dir), tables.trips(spark, tables_dir), k=k)

@@ -17,7 +17,7 @@ from cyclewise.schemas import CURRENT_STATE_COLUMNS
 from cyclewise.sources import tables
 from cyclewise.sources.stations import first_station_states
 from cyclewise.storage import latest_version_path, write_new_version
-from cyclewise.workspace import new_location
+from cyclewise.workspace import new_location, shared_dir
 
 
 def start_station_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,8 +146,12 @@ GROUP BY station_id""",
 )
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.station_current_state(tables.states(spark, tables_dir))
+def current_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's latest state, built once and written to the shared
+    checkpoint folder: jobs look it up several times (origin, destination,
+    size checks), and the snapshot states it is built from grow with time."""
+    shared_dir(spark)
+    return stations.station_current_state(tables.states(spark, tables_dir)).checkpoint(eager=True)
 
 
 def station_current_state(spark: SparkSession, tables_dir: str, dim_root: str | None = None) -> DataFrame:
@@ -177,7 +181,7 @@ STATION_CURRENT_STATE_SQL = with_views(
 
 def station_capacity_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures per station against its number of docks."""
-    return stations.station_capacity_demand(tables.trips(spark, tables_dir), _current(spark, tables_dir))
+    return stations.station_capacity_demand(tables.trips(spark, tables_dir), current_dimension(spark, tables_dir))
 
 
 STATION_CAPACITY_DEMAND_SQL = with_views(
@@ -194,7 +198,7 @@ FULL OUTER JOIN current_state c ON c.id = d.station_id""",
 
 def rides_with_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ride with the current names of its origin and destination."""
-    current = _current(spark, tables_dir)
+    current = current_dimension(spark, tables_dir)
     names = current.select(F.col("id").alias("sid"), nfc_trim(F.col("name")).alias("nm"))
     rides = tables.trips(spark, tables_dir).select("ride_id", "start_station", "end_station", "source_period")
     s = names.select(F.col("sid").alias("start_station"), F.col("nm").alias("start_name"))
@@ -215,7 +219,7 @@ FROM trips t LEFT JOIN current_state s ON s.id = t.start_station LEFT JOIN curre
 
 def ride_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ride's great-circle distance between its stations and mean speed."""
-    return flows.ride_distance(tables.trips(spark, tables_dir), _current(spark, tables_dir))
+    return flows.ride_distance(tables.trips(spark, tables_dir), current_dimension(spark, tables_dir))
 
 
 _DEG = "TRY_CAST(replace(trim({c}), ',', '.') AS DOUBLE)"
@@ -253,7 +257,7 @@ BASE_USAGE_SQL = with_views(TRIPS_CTE, body=_BASE_USAGE_BODY)
 
 def idle_bases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Docks of the latest capacity that never released or received a bike."""
-    return flows.idle_bases(_current(spark, tables_dir), flows.base_usage(tables.trips(spark, tables_dir)))
+    return flows.idle_bases(current_dimension(spark, tables_dir), flows.base_usage(tables.trips(spark, tables_dir)))
 
 
 IDLE_BASES_SQL = with_views(
