@@ -21,8 +21,13 @@ from cyclewise.schemas import STATION_STATE_COLUMNS, TRIP_COLUMNS, TRIPS
 from cyclewise.sources import tables
 from cyclewise.sources import usage_lines as ul
 from cyclewise.sources.stations import first_station_states as first_states
-from cyclewise.sources.stations import read_station_states, write_station_states
-from cyclewise.sources.trips import normalize_trips, read_trips, usage_period, write_trips
+from cyclewise.sources.stations import (
+    read_station_files,
+    read_station_states,
+    station_states,
+    write_station_states,
+)
+from cyclewise.sources.trips import normalize_trips, read_trips, trips_from_files, usage_period, write_trips
 from cyclewise.storage import child_names, latest_version_path, write_marker, write_new_version
 from cyclewise.workspace import new_location, shared_dir
 
@@ -40,6 +45,26 @@ def trip_month_load(spark: SparkSession, tables_dir: str, out: str | None = None
 TRIP_MONTH_LOAD_SQL = with_views(TRIPS_CTE, body="SELECT * FROM trips")
 
 
+def load_usage_files(
+    spark: SparkSession, paths: str | list[str], out: str, strict: bool = False
+) -> DataFrame:
+    """Read monthly usage JSON files (declared schema; a malformed line or a
+    missing file fails), normalise them and store the trips table at ``out``
+    partitioned by departure year and month; returns the stored table."""
+    write_trips(trips_from_files(spark, paths, strict=strict), out, mode="errorifexists")
+    return read_trips(spark, out)
+
+
+def load_station_files(
+    spark: SparkSession, paths: str | list[str], out: str, strict: bool = False
+) -> DataFrame:
+    """Read snapshot JSON files and store the flattened station states at
+    ``out`` partitioned by period; returns the stored table."""
+    states = station_states(read_station_files(spark, paths, strict=strict))
+    write_station_states(states, out, mode="errorifexists")
+    return read_station_states(spark, out)
+
+
 def _period_filter(periods: list[str]):
     """Pushable pre-filter on the file name plus the exact period check."""
     pushed = F.lit(False)

@@ -87,9 +87,9 @@ def usage_file_paths(template: str, year: str, months: Iterable[int]) -> list[st
     return [template.format(period=f"{year}{int(m):02d}") for m in months]
 
 
-def trips_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def trips_from_files(spark: SparkSession, paths: str | Sequence[str], strict: bool = False) -> DataFrame:
     """Read usage files into normalised trips."""
-    return normalize_trips(read_usage_files(spark, paths))
+    return normalize_trips(read_usage_files(spark, paths, strict=strict))
 
 
 def select_periods(raw: DataFrame, year: str, months: Iterable[int]) -> DataFrame:

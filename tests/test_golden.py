@@ -206,3 +206,18 @@ def test_strict_reads_fail_on_missing_keys(spark, files):
     assert first_station_states(read_station_files(spark, snap)).filter("id IS NULL").count() == 1
     with pytest.raises(ValueError):
         read_station_files(spark, snap, strict=True)
+
+
+def test_files_load_into_stored_tables(spark, files):
+    from cyclewise.plans import loads
+
+    root, periods = files
+    out = tempfile.mkdtemp(prefix="stored-")
+    stored = loads.load_usage_files(spark, [os.path.join(root, f"{p}_Usage_Fleet.json") for p in periods],
+                                    os.path.join(out, "trips"), strict=True)
+    assert sorted(r.ride_id for r in stored.collect()) == [r[0] for r in RIDES]
+    assert any(n.startswith("year=2018") for n in os.listdir(os.path.join(out, "trips")))
+    assert {r.month for r in stored.filter("year = '2018'").collect()} == {"01", "02", "04", "07", "12"}
+    states = loads.load_station_files(spark, os.path.join(root, "Fleet_Stations_201812.json"),
+                                      os.path.join(out, "states"))
+    assert states.count() == 7 and {r.source_period for r in states.collect()} == {"201812"}
