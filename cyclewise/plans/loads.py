@@ -124,7 +124,7 @@ def validate_usage_lines(
 ) -> DataFrame:
     """Validate raw lines, store accepted rides as trips under ``out/trips``
     and rejected lines with their reason under ``out/quarantine``; returns
-    the per-line verdicts. In strict mode any rejected line fails the run."""
+    the per-line outcomes. In strict mode any rejected line fails the run."""
     parsed = ul.parse_usage_lines(lines).persist()
     try:
         report = ul.validation_report(parsed)
@@ -139,7 +139,7 @@ def validate_usage_lines(
 
 
 def usage_line_validation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Per-line verdicts for the re-delivered usage lines."""
+    """Per-line outcomes for the re-delivered usage lines."""
     path = out or new_location(spark, "usage_validation")
     return validate_usage_lines(spark, tables.usage_lines(spark, tables_dir), path)
 

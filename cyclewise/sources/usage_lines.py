@@ -100,7 +100,7 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
 
 
 def validation_report(parsed: DataFrame) -> DataFrame:
-    """The per-line verdict: ``source_file, line_no, status, reason, ride_id``."""
+    """The per-line outcome: ``source_file, line_no, status, reason, ride_id``."""
     return parsed.select("source_file", "line_no", "status", "reason", "ride_id")
 
 

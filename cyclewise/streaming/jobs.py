@@ -201,7 +201,7 @@ REPORT = T.StructType(
 
 def start_usage_validation(lines: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Validate raw lines as they arrive: accepted rides go to ``trips``,
-    rejected lines with their reason to ``quarantine``, verdicts to ``report``."""
+    rejected lines with their reason to ``quarantine``, outcomes to ``report``."""
     spark = lines.sparkSession
 
     def sink(batch: DataFrame, bid: int) -> None:
@@ -228,7 +228,7 @@ def usage_validation_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_usage_validation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Per-line verdicts of the raw usage lines, validated as a stream."""
+    """Per-line outcomes of the raw usage lines, validated as a stream."""
     root = root or new_location(spark, "stream_usage_validation")
     _run(start_usage_validation(stream_table(spark, tables_dir, "usage_lines", USAGE_LINES), root))
     return usage_validation_result(spark, root)

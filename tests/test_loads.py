@@ -93,13 +93,13 @@ def test_redelivery_winner_is_last_line(spark):
     ]
     lines = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
     parsed = ul.parse_usage_lines(lines)
-    verdict = {(r.source_file[:6], r.line_no): (r.status, r.reason, r.ride_id) for r in parsed.collect()}
-    assert verdict[("201911", 1)] == ("ok", None, "a1")
-    assert verdict[("201911", 2)] == ("ok", None, "a1")
-    assert verdict[("201912", 2)] == ("rejected", "missing_key", "b2")
-    assert verdict[("201912", 3)] == ("rejected", "bad_type", "b3")
-    assert verdict[("201912", 4)] == ("rejected", "bad_json", None)
-    assert ("201912", 1) not in verdict
+    outcome = {(r.source_file[:6], r.line_no): (r.status, r.reason, r.ride_id) for r in parsed.collect()}
+    assert outcome[("201911", 1)] == ("ok", None, "a1")
+    assert outcome[("201911", 2)] == ("ok", None, "a1")
+    assert outcome[("201912", 2)] == ("rejected", "missing_key", "b2")
+    assert outcome[("201912", 3)] == ("rejected", "bad_type", "b3")
+    assert outcome[("201912", 4)] == ("rejected", "bad_json", None)
+    assert ("201912", 1) not in outcome
     acc = ul.accepted_trips(parsed, keep_line_key=True)
     first = acc.filter("line_no = 1").select("zip_code", "travel_time").first()
     assert (first.zip_code, first.travel_time) == ("28001", 100)
