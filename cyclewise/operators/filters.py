@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclewise.operators.joins import lookup_join
 from cyclewise.operators.usage import labels, with_day_part
 
 
@@ -39,10 +40,10 @@ def day_trips(trips: DataFrame) -> DataFrame:
 
 def code_labels(trips: DataFrame, code_book: DataFrame) -> DataFrame:
     """Adds ``user_type_label`` and ``age_label`` from the code book; NULL for
-    NULL or unknown codes. The code book is a fixed table of a few rows."""
-    return trips.join(
-        F.broadcast(labels(code_book, "user_type", "user_type", "user_type_label")), "user_type", "left"
-    ).join(F.broadcast(labels(code_book, "ageRange", "age", "age_label")), "age", "left")
+    NULL or unknown codes. The code book is joined through the size-checked
+    broadcast, as it has one row per code."""
+    typed = lookup_join(trips, labels(code_book, "user_type", "user_type", "user_type_label"), "user_type")
+    return lookup_join(typed, labels(code_book, "ageRange", "age", "age_label"), "age")
 
 
 def preview(df: DataFrame, k: int = 10, order_by: list[str] | None = None) -> DataFrame:

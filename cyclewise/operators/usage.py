@@ -34,7 +34,7 @@ def share_within(count: str, partition: Sequence[str] = ()) -> Column:
 
 
 def labels(code_book: DataFrame, field: str, code_col: str, label_col: str) -> DataFrame:
-    """One label per code of a coded field; the code book is small and fixed."""
+    """One label per code of a coded field."""
     return (
         code_book.filter(F.col("field") == field)
         .dropDuplicates(["code"])
@@ -50,11 +50,7 @@ def user_type_report(trips: DataFrame, code_book: DataFrame) -> DataFrame:
     """Rides per user type value (NULL and unknown codes included), with label
     and share of all rides."""
     counts = rides_by(trips, "user_type")
-    named = counts.join(
-        F.broadcast(labels(code_book, "user_type", "user_type", "user_type_label")),
-        "user_type",
-        "left",
-    )
+    named = counts.join(labels(code_book, "user_type", "user_type", "user_type_label"), "user_type", "left")
     return named.select(
         "user_type", "user_type_label", "rides", share_within("rides").alias("share")
     )
@@ -119,7 +115,7 @@ def age_report(trips: DataFrame, code_book: DataFrame) -> DataFrame:
     full = codes.join(counts, "age", "full").select(
         "age", F.coalesce(F.col("rides"), F.lit(0)).cast("bigint").alias("rides")
     )
-    named = full.join(F.broadcast(labels(code_book, "ageRange", "age", "age_label")), "age", "left")
+    named = full.join(labels(code_book, "ageRange", "age", "age_label"), "age", "left")
     return named.select("age", "age_label", "rides")
 
 
