@@ -213,9 +213,9 @@ def usage_redelivery_upsert(
     merged table. Running it again yields the same table."""
     root = trips_root or new_location(spark, "trips_versions")
     current = latest_version_path(spark, root)
-    if current is None:
-        current = write_new_version(tables.trips(spark, tables_dir), root, partition_by=["year", "month"])
-    stored = read_trips(spark, current)
+    # Without a stored version yet, the trips of the usage log are the table
+    # to merge into; the merged result becomes its first stored version.
+    stored = tables.trips(spark, tables_dir) if current is None else read_trips(spark, current)
     parsed = ul.parse_usage_lines(tables.usage_lines(spark, tables_dir))
     merged = merge_redelivered(stored, ul.accepted_trips(parsed, keep_line_key=True))
     path = write_new_version(merged, root, partition_by=["year", "month"])

@@ -31,71 +31,77 @@ def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f'$["{key}"]', "variant")
 
 
-def _type_of(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
-def _is_integral(value: Column) -> Column:
-    """True for a JSON null or an integer-valued number, false otherwise."""
-    t = _type_of(value)
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,10)")
-    as_double = F.try_variant_get(value, "$", "double")
-    return (
-        F.when(t == "VOID", F.lit(True))
-        .when(t.isin(*_INTEGER_TYPES), F.lit(True))
-        .when(t.startswith("DECIMAL"), as_decimal == F.floor(as_decimal))
-        .when(t.isin("DOUBLE", "FLOAT"), (as_double == F.floor(as_double)) & ~F.isnan(as_double))
-        .otherwise(F.lit(False))
-    )
-
-
 def _text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def _ride_id(v: Column) -> Column:
-    raw = _field(v, "_id")
-    return F.when(
-        _type_of(raw).startswith("OBJECT"), F.try_variant_get(raw, '$["$oid"]', "string")
-    ).otherwise(_text(raw))
+def _value(key: str) -> str:
+    return f"v_{key}"
+
+
+def _type(key: str) -> str:
+    return f"t_{key}"
 
 
 def parse_usage_lines(lines: DataFrame) -> DataFrame:
     """Classify every non-blank line; keeps the parsed VARIANT as ``doc``.
 
-    Output: ``source_file, line_no, status, reason, ride_id, line, doc``.
+    Each key's value and type are extracted once into columns of their own
+    (``v_<key>``, ``t_<key>``), so the checks and the normalisation read
+    them instead of walking the document again for every test.
+
+    Output: ``source_file, line_no, status, reason, ride_id, line, doc`` and
+    the per-key value columns.
     """
     body = F.btrim(F.col("line"), F.lit(_WHITESPACE))
     parsed = lines.filter(F.length(body) > 0).select(
         "source_file", "line_no", "line", F.try_parse_json(body).alias("doc")
     )
-    v = F.col("doc")
-    is_object = _type_of(v).startswith("OBJECT")
+    values = parsed.select(
+        "*",
+        F.schema_of_variant("doc").alias("t_doc"),
+        *[_field(F.col("doc"), k).alias(_value(k)) for k in REQUIRED_KEYS],
+        F.try_variant_get(F.col("doc"), '$["unplug_hourTime"]["$date"]', "variant").alias("v_date"),
+    )
+    typed = values.select(
+        "*",
+        *[F.schema_of_variant(_value(k)).alias(_type(k)) for k in REQUIRED_KEYS],
+        F.schema_of_variant("v_date").alias("t_date"),
+        *[F.try_variant_get(F.col(_value(k)), "$", "double").alias(f"d_{k}") for k in INTEGER_KEYS],
+    )
+    is_object = F.coalesce(F.col("t_doc").startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)
     for key in REQUIRED_KEYS:
-        missing = missing | _field(v, key).isNull()
+        missing = missing | F.col(_value(key)).isNull()
     bad_int = F.lit(False)
     for key in INTEGER_KEYS:
-        bad_int = bad_int | ~_is_integral(_field(v, key))
-    when_field = _field(v, "unplug_hourTime")
-    date_type = _type_of(F.try_variant_get(when_field, '$["$date"]', "variant"))
-    bad_time = ~(
-        (_type_of(when_field) == "VOID")
-        | (_type_of(when_field).startswith("OBJECT") & (F.coalesce(date_type, F.lit("")) == "STRING"))
+        t, d = F.col(_type(key)), F.col(f"d_{key}")
+        numeric = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+        integral = t.isin("VOID", *_INTEGER_TYPES) | (numeric & (d == F.floor(d)) & ~F.isnan(d))
+        bad_int = bad_int | ~F.coalesce(integral, F.lit(False))
+    when_type = F.col(_type("unplug_hourTime"))
+    good_time = (when_type == "VOID") | (
+        when_type.startswith("OBJECT") & (F.coalesce(F.col("t_date"), F.lit("")) == "STRING")
     )
     reason = (
-        F.when(v.isNull() | ~is_object, F.lit("bad_json"))
+        F.when(~is_object, F.lit("bad_json"))
         .when(missing, F.lit("missing_key"))
-        .when(bad_int | bad_time, F.lit("bad_type"))
+        .when(bad_int | ~F.coalesce(good_time, F.lit(False)), F.lit("bad_type"))
     )
-    return parsed.select(
+    raw_id = F.col(_value("_id"))
+    ride_id = F.when(
+        F.col(_type("_id")).startswith("OBJECT"), F.try_variant_get(raw_id, '$["$oid"]', "string")
+    ).otherwise(_text(raw_id))
+    return typed.select(
         "source_file",
         "line_no",
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
-        F.when(v.isNotNull() & is_object, _ride_id(v)).alias("ride_id"),
+        F.when(is_object, ride_id).alias("ride_id"),
         "line",
         "doc",
+        *[_value(k) for k in REQUIRED_KEYS],
+        "v_date",
     )
 
 
@@ -106,24 +112,27 @@ def validation_report(parsed: DataFrame) -> DataFrame:
 
 def accepted_trips(parsed: DataFrame, keep_line_key: bool = False) -> DataFrame:
     """Accepted lines as normalised trips; optionally with ``source_file, line_no``."""
-    v = F.col("doc")
-    d = F.try_variant_get(v, '$["unplug_hourTime"]["$date"]', "string")
+    d = F.try_variant_get(F.col("v_date"), "$", "string")
+
+    def as_int(key: str, kind: str = "int") -> Column:
+        return F.try_variant_get(F.col(_value(key)), "$", kind)
+
     ok = parsed.filter(F.col("status") == "ok")
     cols = [
         F.col("ride_id"),
-        _text(_field(v, "user_day_code")).alias("user_day_code"),
-        F.try_variant_get(v, '$["idplug_base"]', "int").alias("idplug_base"),
-        F.try_variant_get(v, '$["user_type"]', "int").alias("user_type"),
-        F.try_variant_get(v, '$["idunplug_base"]', "int").alias("idunplug_base"),
-        F.try_variant_get(v, '$["travel_time"]', "bigint").alias("travel_time"),
-        F.try_variant_get(v, '$["idunplug_station"]', "int").alias("start_station"),
-        F.try_variant_get(v, '$["idplug_station"]', "int").alias("end_station"),
-        F.try_variant_get(v, '$["ageRange"]', "int").alias("age"),
+        _text(F.col(_value("user_day_code"))).alias("user_day_code"),
+        as_int("idplug_base").alias("idplug_base"),
+        as_int("user_type").alias("user_type"),
+        as_int("idunplug_base").alias("idunplug_base"),
+        as_int("travel_time", "bigint").alias("travel_time"),
+        as_int("idunplug_station").alias("start_station"),
+        as_int("idplug_station").alias("end_station"),
+        as_int("ageRange").alias("age"),
         tp.year_of(d).alias("year"),
         tp.month_of(d).alias("month"),
         tp.day_of(d).alias("day"),
         tp.clock_of(d).alias("hour"),
-        _text(_field(v, "zip_code")).alias("zip_code"),
+        _text(F.col(_value("zip_code"))).alias("zip_code"),
         usage_period(F.col("source_file")).alias("source_period"),
     ]
     out = ok.select(*cols, "source_file", "line_no")
