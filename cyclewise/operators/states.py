@@ -159,13 +159,17 @@ def network_stock(feed: DataFrame) -> DataFrame:
 
 
 def stock_changes(states: DataFrame) -> DataFrame:
-    """Change in docked bikes since each station's previous snapshot time."""
+    """Change in docked bikes since each station's previous snapshot time.
+
+    Times are compared by their first 19 characters; when a time repeats,
+    the row with the smallest position stands for it, with its time text as
+    written."""
     rows = first_per_time(states.select("snapshot_time", "pos", "id", "dock_bikes"))
     w = Window.partitionBy("id").orderBy("t")
     prev = F.lag("dock_bikes").over(w)
     return rows.select(
         "id",
-        F.col("t").alias("snapshot_time"),
+        "snapshot_time",
         "dock_bikes",
         prev.alias("prev_dock_bikes"),
         (F.col("dock_bikes") - prev).alias("change"),

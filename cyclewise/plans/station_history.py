@@ -116,9 +116,9 @@ def station_stock_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STATION_STOCK_CHANGES_SQL = with_views(
     STATES_CTE,
-    body="""SELECT id, t AS snapshot_time, dock_bikes, lag(dock_bikes) OVER w AS prev_dock_bikes,
+    body="""SELECT id, snapshot_time, dock_bikes, lag(dock_bikes) OVER w AS prev_dock_bikes,
        dock_bikes - lag(dock_bikes) OVER w AS change
-FROM (SELECT id, substr(snapshot_time, 1, 19) AS t, dock_bikes,
+FROM (SELECT id, snapshot_time, substr(snapshot_time, 1, 19) AS t, dock_bikes,
              row_number() OVER (PARTITION BY id, substr(snapshot_time, 1, 19)
                                 ORDER BY pos, snapshot_time, dock_bikes) AS rn
       FROM states WHERE id IS NOT NULL) x
