@@ -87,13 +87,14 @@ def merge_name_history(stored: DataFrame, new_states: DataFrame) -> DataFrame:
 
 
 def name_changes(history: DataFrame) -> DataFrame:
-    """Stations whose compared name took more than one value over the history."""
+    """Stations whose compared name took more than one value over the history
+    (a missing name is not a name)."""
     h = history.withColumn("key", F.lower(F.col("name")))
     w = Window.partitionBy("id").orderBy("valid_from")
     h = h.withColumn("first_key", F.first("key").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    differs = ~F.col("key").eqNullSafe(F.col("first_key"))
+    differs = F.col("key") != F.col("first_key")
     out = h.groupBy("id").agg(
-        F.count_distinct(F.coalesce(F.col("key"), F.lit("\u0000"))).cast("int").alias("names_seen"),
+        F.count_distinct("key").cast("int").alias("names_seen"),
         F.min_by("name", "valid_from").alias("first_name"),
         F.max_by("name", "valid_from").alias("last_name"),
         F.min(F.when(differs, F.col("valid_from"))).alias("changed_at"),

@@ -59,11 +59,11 @@ def station_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 STATION_NAME_CHANGES_SQL = with_views(
     STATES_CTE,
     _RUNS_CTE,
-    body="""SELECT id, CAST(count(DISTINCT coalesce(lower(name), chr(0))) AS INTEGER) AS names_seen,
+    body="""SELECT id, CAST(count(DISTINCT lower(name)) AS INTEGER) AS names_seen,
        arg_min(name, valid_from) AS first_name, arg_max(name, valid_from) AS last_name,
-       min(valid_from) FILTER (WHERE lower(name) IS DISTINCT FROM fk) AS changed_at
+       min(valid_from) FILTER (WHERE lower(name) <> fk) AS changed_at
 FROM (SELECT *, first_value(lower(name)) OVER (PARTITION BY id ORDER BY valid_from) AS fk FROM history) h
-GROUP BY id HAVING count(DISTINCT coalesce(lower(name), chr(0))) > 1""",
+GROUP BY id HAVING count(DISTINCT lower(name)) > 1""",
 )
 
 
