@@ -67,7 +67,7 @@ def write_annual_reports(
     staged_states = read_station_states(spark, f"{staging}/states")
     firsts = first_station_states(staged_feed)
 
-    @inheritable_thread_target
+    @inheritable_thread_target(spark)
     def write_one(name: str) -> DataFrame:
         built = REPORTS[name](staged_trips, staged_states, firsts, code_book)
         path = write_new_version(built, f"{out}/{name}/year={year}")

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from cyclewise.storage import child_names, latest_version_path, write_marker, wr
 from cyclewise.workspace import new_location, shared_dir
 
 TRIP_COLS_SQL = ", ".join(TRIP_COLUMNS)
+PARALLEL_PERIODS = 4
 
 
 def trip_month_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -255,6 +258,7 @@ def load_periods(
     trip_log: DataFrame,
     root: str,
     stop_after: int | None = None,
+    parallel: int = PARALLEL_PERIODS,
 ) -> DataFrame:
     """Load a usage log period by period into ``root`` so that a run stopped
     at any point and started again stores each period's rows exactly once.
@@ -262,7 +266,8 @@ def load_periods(
     Each period is written to a new attempt folder; only after the write has
     finished is a commit marker ``_committed/<period>@<attempt>`` created.
     A restart skips committed periods and rewrites the others into fresh
-    attempts, so a partly written attempt is never read. ``stop_after`` ends
+    attempts, so a partly written attempt is never read. Up to ``parallel``
+    periods load at once; each still commits on its own. ``stop_after`` ends
     the run after that many newly loaded periods (to resume later).
     """
     periods = sorted(
@@ -271,17 +276,19 @@ def load_periods(
         if r[0] is not None
     )
     done = _committed(spark, root)
-    loaded = 0
-    for period in periods:
-        if period in done:
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
+    pending = [p for p in periods if p not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+
+    @inheritable_thread_target(spark)
+    def load(period: str) -> None:
         attempt = uuid.uuid4().hex
         rows = normalize_trips(trip_log.filter(_period_filter([period])))
         rows.select(TRIP_COLUMNS).write.mode("errorifexists").parquet(f"{root}/data/{period}/{attempt}")
         write_marker(spark, f"{root}/_committed/{period}@{attempt}")
-        loaded += 1
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(load, pending))
     return read_loaded(spark, root)
 
 
