@@ -6,7 +6,8 @@
 The job is named as ``<module>.<function>`` inside ``cyclewise.plans`` (or a
 dotted path inside ``cyclewise``); it receives the session and the tables
 folder. The result is written to ``--out`` (which must not exist yet) in the
-chosen format, or its first rows are printed.
+chosen format, or its first rows are printed. The session it starts runs
+without the web UI.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
-    session = spark or SparkSession.builder.appName(f"cyclewise {args.job}").getOrCreate()
+    session = spark or (
+        SparkSession.builder.appName(f"cyclewise {args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    )
     result = resolve(args.job)(session, args.tables_dir)
     if args.out:
         writer = result.write.mode("errorifexists").format(args.format)

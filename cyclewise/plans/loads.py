@@ -270,6 +270,7 @@ def load_periods(
     periods load at once; each still commits on its own. ``stop_after`` ends
     the run after that many newly loaded periods (to resume later).
     """
+    # One value per delivered file: a short list, not data.
     periods = sorted(
         r[0]
         for r in trip_log.select(usage_period(F.col("source_file")).alias("p")).distinct().collect()

@@ -357,6 +357,7 @@ PREVIEW_SQL = with_views(
 
 def union_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UNION ALL of the per-year period scans; repeated rows are kept."""
+    # One value per delivered file: a short list, not data.
     years = [r[0] for r in tables.trips(spark, tables_dir).select("source_period").distinct().collect() if r[0]]
     frames = [trip_period_scan(spark, tables_dir, year=y) for y in sorted({p[:4] for p in years})]
     return union_frames(frames)

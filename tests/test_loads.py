@@ -109,6 +109,7 @@ def test_redelivery_winner_is_last_line(spark):
 
 
 def test_strict_validation_fails_on_rejects(spark):
+    # A made-up broken line for the test.
     lines = spark.createDataFrame(
         [("201911_Usage_Fleet_r2.json", 1, "{not json")], "source_file string, line_no bigint, line string"
     )
