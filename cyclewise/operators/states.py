@@ -73,7 +73,13 @@ def merge_name_history(stored: DataFrame, new_states: DataFrame) -> DataFrame:
     """Merge new snapshot rows into a stored history: each stored interval
     stands for its first snapshot, so the open (last) interval of each
     station is closed when a later snapshot brings a different name or
-    address, and continued otherwise."""
+    address, and continued otherwise.
+
+    The result equals the history of all snapshots when the new ones are
+    later than the stored ones, as a snapshot feed delivers them. A snapshot
+    older than the stored history's latest one cannot be placed exactly
+    (the snapshots inside a stored interval are not kept); rebuild with
+    ``name_history`` over the full states table in that case."""
     as_states = stored.select(
         F.col("valid_from").alias("snapshot_time"),
         F.lit(None).cast("string").alias("source_period"),

@@ -63,3 +63,28 @@ def test_name_history_merge_continues_and_closes(spark):
     again = sh.station_name_history(spark, d, history_root=root)
     key = lambda df: collections.Counter(repr(r) for r in rows_of_spark(df))
     assert key(first) == key(again)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_history_and_dimension_merge_incrementally(spark, folder):
+    from pyspark.sql import functions as F
+
+    from cyclewise.operators import states as st
+    from cyclewise.operators import stations
+
+    feed = tables_dir(folder)
+    all_states = sh.tables.states(spark, feed)
+    key = lambda df: collections.Counter(repr(r) for r in rows_of_spark(df))
+    # History: snapshots arrive in time order.
+    t = F.substring("snapshot_time", 1, 19)
+    times = sorted(r[0] for r in all_states.select(t).distinct().collect())
+    mid = times[len(times) // 2]
+    merged = st.merge_name_history(st.name_history(all_states.filter(t <= mid)), all_states.filter(t > mid))
+    assert key(merged) == key(st.name_history(all_states))
+    # Dimension: any arrival order, here by delivery file, late lines included.
+    cut = sorted(r[0] for r in all_states.select("source_period").distinct().collect())
+    early = all_states.filter(F.col("source_period") <= cut[len(cut) // 2])
+    late = all_states.filter(F.col("source_period") > cut[len(cut) // 2])
+    cols = ["id", "snapshot_time", "name", "dock_bikes", "pos"]
+    dim = stations.merge_current_state(stations.station_current_state(early), late).select(cols)
+    assert key(dim) == key(stations.station_current_state(all_states).select(cols))
