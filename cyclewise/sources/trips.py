@@ -69,6 +69,7 @@ def read_usage_files(spark: SparkSession, paths: str | Sequence[str], strict: bo
 
 def check_usage_files(spark: SparkSession, paths: Sequence[str]) -> None:
     """Fail if any non-blank line of the files is not a complete usage record."""
+    # Imported here because the line validator itself builds on this module.
     from cyclewise.sources.usage_lines import parse_usage_lines
 
     lines = spark.read.text(list(paths)).select(
