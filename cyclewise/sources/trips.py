@@ -55,6 +55,7 @@ def read_usage_files(spark: SparkSession, paths: str | Sequence[str], strict: bo
     """Read usage JSON files with the declared schema; no inference pass.
 
     A malformed line or a missing file fails the job. Blank lines are skipped.
+    An id written as ``{"$oid": text}`` reads as that text.
     A missing key reads as NULL; with ``strict`` the files are first checked
     line by line (the same checks as re-delivered lines get) and any line
     missing a key or holding a wrongly typed value fails the read.
@@ -64,7 +65,11 @@ def read_usage_files(spark: SparkSession, paths: str | Sequence[str], strict: bo
     if strict:
         check_usage_files(spark, paths)
     raw = spark.read.schema(RAW_TRIP).option("mode", "FAILFAST").json(paths)
-    return raw.withColumn("source_file", F.col("_metadata.file_name"))
+    # Some exports wrap the ride id as {"$oid": "..."}; keep the id text itself.
+    ride_id = F.when(
+        F.col("_id").startswith("{"), F.get_json_object(F.col("_id"), "$['$oid']")
+    ).otherwise(F.col("_id"))
+    return raw.withColumn("_id", ride_id).withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def check_usage_files(spark: SparkSession, paths: Sequence[str]) -> None:

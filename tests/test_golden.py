@@ -221,3 +221,20 @@ def test_files_load_into_stored_tables(spark, files):
     states = loads.load_station_files(spark, os.path.join(root, "Fleet_Stations_201812.json"),
                                       os.path.join(out, "states"))
     assert states.count() == 7 and {r.source_period for r in states.collect()} == {"201812"}
+
+
+def test_ratio_is_null_without_occasional_rides(trips):
+    assert usage.user_type_ratio(trips.filter("user_type <> 2")).first().ratio is None
+
+
+def test_object_id_unwrapped_and_numeric_zip_read_as_text(spark):
+    # A made-up ride for the test, with its id as an object and a numeric postal code.
+    ride = _ride(RIDES[2])
+    ride["_id"] = {"$oid": "5c1b4c000000000000002a7c"}
+    ride["zip_code"] = 28001
+    path = os.path.join(tempfile.mkdtemp(prefix="shapes-"), "201801_Usage_Fleet.json")
+    with open(path, "w") as fh:
+        fh.write(json.dumps(ride) + "\n")
+    row = read_usage_files(spark, path).first()
+    assert row["_id"] == "5c1b4c000000000000002a7c"
+    assert row.zip_code == "28001"
