@@ -68,3 +68,20 @@ def test_running_counts_across_restarts(spark):
     log.filter(~F.col("source_file").isin(half)).write.parquet(os.path.join(src, "trip_log.parquet", "part=2"))
     jobs._run(jobs.start_rides_by_month(jobs.stream_table(spark, src, "trip_log", RAW_TRIP_LOG), root))
     assert_same(jobs.rides_by_month_result(spark, root), duck(d), jobs.STREAMING_RIDES_BY_MONTH_SQL)
+
+
+def test_latest_state_ignores_older_snapshots_arriving_later(spark):
+    from cyclewise.schemas import RAW_STATION_FEED
+
+    d = tables_dir("odd")
+    feed = tables.station_feed(spark, d)
+    files = sorted(r[0] for r in feed.select("source_file").distinct().collect())
+    newer, older = files[len(files) // 2:], files[: len(files) // 2]
+    src = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="latest-")
+    target = os.path.join(src, "station_feed.parquet")
+    feed.filter(F.col("source_file").isin(newer)).write.parquet(os.path.join(target, "part=1"))
+    jobs._run(jobs.start_station_latest_state(jobs.stream_table(spark, src, "station_feed", RAW_STATION_FEED), root))
+    feed.filter(F.col("source_file").isin(older)).write.parquet(os.path.join(target, "part=2"))
+    jobs._run(jobs.start_station_latest_state(jobs.stream_table(spark, src, "station_feed", RAW_STATION_FEED), root))
+    assert_same(jobs.station_latest_state_result(spark, root), duck(d), jobs.STREAMING_STATION_LATEST_STATE_SQL)
