@@ -92,16 +92,19 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
     ride_id = F.when(
         F.col(_type("_id")).startswith("OBJECT"), F.try_variant_get(raw_id, '$["$oid"]', "string")
     ).otherwise(_text(raw_id))
-    return typed.select(
-        "source_file",
-        "line_no",
+    # The outcome comes out of a one-row generator (inline of a one-element
+    # array): a later filter on it cannot be pushed below a generator's
+    # outputs, so the checks run once per line instead of being copied into
+    # the filter expression.
+    outcome = F.struct(
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
         F.when(is_object, ride_id).alias("ride_id"),
-        "line",
-        "doc",
-        *[_value(k) for k in REQUIRED_KEYS],
-        "v_date",
+    )
+    kept = ["source_file", "line_no", "line", "doc", *[_value(k) for k in REQUIRED_KEYS], "v_date"]
+    checked = typed.select(*kept, F.inline(F.array(outcome)))
+    return checked.select(
+        "source_file", "line_no", "status", "reason", "ride_id", "line", "doc", *kept[4:]
     )
 
 
