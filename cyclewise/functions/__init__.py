@@ -1,0 +1 @@
+"""Column expressions shared by the operators: time parts, day part, text, coordinates."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame analytics over normalised trips and station states."""
