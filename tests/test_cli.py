@@ -20,6 +20,12 @@ def test_resolves_and_writes(spark):
     assert written.count() == usage_reports.season_report(spark, tables_dir("odd")).count()
 
 
+def test_resolves_streaming_jobs():
+    from cyclewise.streaming import jobs
+
+    assert resolve("streaming.jobs.streaming_rides_by_month") is jobs.streaming_rides_by_month
+
+
 def test_unknown_job_exits():
     with pytest.raises(SystemExit):
         resolve("usage_reports.no_such_job")
