@@ -92,7 +92,7 @@ def first_station_states(feed: DataFrame) -> DataFrame:
     )
 
 
-def write_station_states(states: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_station_states(states: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store station states partitioned by snapshot period."""
     states.select(STATION_STATE_COLUMNS).write.mode(mode).partitionBy("source_period").parquet(path)
 

@@ -117,7 +117,7 @@ def union_periods(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def write_trips(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_trips(trips: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store normalised trips partitioned by departure year and month."""
     (
         trips.select(TRIP_COLUMNS)

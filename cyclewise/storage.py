@@ -59,11 +59,17 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
 
 
 def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version under ``root`` and return its path."""
+    """Write ``df`` as the next version under ``root`` and return its path.
+
+    The number follows every existing version folder, complete or not, so a
+    folder left half-written by a failed run is skipped, never overwritten.
+    """
     spark = df.sparkSession
-    v = versions(spark, root)
-    path = f"{root}/v={(v[-1] + 1) if v else 1}"
-    writer = df.write.mode("overwrite")
+    taken = [
+        int(name[2:]) for name in child_names(spark, root) if name.startswith("v=") and name[2:].isdigit()
+    ]
+    path = f"{root}/v={max(taken) + 1 if taken else 1}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

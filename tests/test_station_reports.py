@@ -55,3 +55,18 @@ def test_upsert_keeps_the_latest_snapshot(spark):
     merged = {r.id: (r.name, r.dock_bikes) for r in st.merge_current_state(stored, older).collect()}
     # Station 7: the later time wins; station 8: equal 19-character time, the smaller position wins.
     assert merged == {7: ("New", 5), 8: ("Eight-b", 2)}
+
+
+def test_new_versions_skip_half_written_folders(spark, tmp_path):
+    from cyclewise.storage import latest_version_path, write_new_version
+
+    root = str(tmp_path / "dim")
+    first = write_new_version(spark.range(3), root)
+    # A version folder a failed run left without its success marker.
+    (tmp_path / "dim" / "v=2").mkdir()
+    (tmp_path / "dim" / "v=2" / "part-0.parquet").write_bytes(b"partial")
+    second = write_new_version(spark.range(5), root)
+    assert first.endswith("v=1") and second.endswith("v=3")
+    assert (tmp_path / "dim" / "v=2" / "part-0.parquet").exists()
+    assert latest_version_path(spark, root) == second
+    assert spark.read.parquet(second).count() == 5
