@@ -15,6 +15,7 @@ import math
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,8 @@ from cyclewise.workspace import shared_dir
 ORDER = 5
 PERPLEXITY_QUANTILE, AVERSION_QUANTILE = 0.99, 0.98
 MODEL_GRAMS = 2_000_000
-HELD_GRAMS = 1 << 19
-KNOWN_WORDS = 1 << 19
+HELD_GRAMS = 1 << 18
+KNOWN_WORDS = 1 << 18
 LONGEST_KNOWN = 64
 BEGIN, END = "\x02", "\x03"
 TRUSTED, TOXIC = "trusted", "toxic"
@@ -115,25 +116,24 @@ class GramModel:
         self.order = order
         self.alpha: dict[str, float] = {}
         self.gamma: dict[str, float] = {}
-        self.chances: dict[str, float] = {}
+        self.surprises: dict[str, float] = {}
+
+    def ready(self) -> None:
+        """Work out what the grams that were seen in full surprise by, once."""
+        # Below single characters lies an even share for each one seen, and one more.
+        self.even = 1 / (1 + sum(len(g) == 1 for g in self.alpha))
+        self.surprises = {g: -math.log(self.chance(g)) for g in self.alpha if len(g) == self.order}
 
     def chance(self, gram: str) -> float:
         """The probability of a gram's last character after the others."""
-        known = self.chances.get(gram)
-        if known is None:
-            if not gram:
-                # Below single characters lies an even share for each one seen, and one more.
-                known = 1 / (1 + sum(len(g) == 1 for g in self.alpha))
-            else:
-                known = self.alpha.get(gram, 0.0) + self.gamma.get(gram[:-1], 1.0) * self.chance(gram[1:])
-            if len(self.chances) >= KNOWN_WORDS:
-                self.chances.clear()
-            self.chances[gram] = known
-        return known
-
-    def surprise(self, word: str) -> float:
-        """Minus the natural logarithm of the word's probability."""
-        return -sum(math.log(self.chance(g)) for g in grams(word, self.order))
+        if not gram:
+            return self.even
+        return self.alpha.get(gram, 0.0) + self.gamma.get(gram[:-1], 1.0) * self.chance(gram[1:])
+
+    def surprise(self, word: list[str]) -> float:
+        """Minus the natural logarithm of the probability of a word, given as its grams."""
+        known = self.surprises.get
+        return sum([known(g) or -math.log(self.chance(g)) for g in word])
 
 
 class Judge:
@@ -144,9 +144,10 @@ class Judge:
         self.known: dict[str, complex] = {}
 
     def _word(self, word: str) -> complex:
-        surprise = self.trusted.surprise(word)
+        own = grams(word, self.trusted.order)
+        surprise = self.trusted.surprise(own)
         # Only words that are clearly likelier in toxic text count.
-        excess = max(0.0, surprise - self.toxic.surprise(word) - 1) if self.toxic else 0.0
+        excess = max(0.0, surprise - self.toxic.surprise(own) - 1) if self.toxic else 0.0
         found = complex(surprise, excess)
         if len(word) <= LONGEST_KNOWN:
             if len(self.known) >= KNOWN_WORDS:
@@ -164,14 +165,17 @@ class Judge:
 class Judges:
     """A judge for each language that has trusted text."""
 
-    def __init__(self, rows: list[tuple], order: int):
+    def __init__(self, rows: pa.Table, order: int):
         models: dict[tuple, GramModel] = defaultdict(lambda: GramModel(order))
-        for lang, side, gram, alpha, gamma in rows:
+        batches = (zip(*(c.to_pylist() for c in batch.columns)) for batch in rows.to_batches(max_chunksize=1 << 16))
+        for lang, side, gram, alpha, gamma in chain.from_iterable(batches):
             model = models[lang, side]
             if alpha is not None:
                 model.alpha[gram] = alpha
             if gamma is not None:
                 model.gamma[gram] = gamma
+        for model in models.values():
+            model.ready()
         self.by_language = {
             lang: Judge(model, models.get((lang, TOXIC))) for (lang, side), model in [*models.items()] if side == TRUSTED
         }
@@ -243,7 +247,7 @@ def judge(
     while counts.filter(F.col("n") >= least).count() * 2 > most_grams:
         least *= 2
     rows = kneser_ney(counts.filter(F.col("n") >= least), order).select("lang", "side", "gram", "alpha", "gamma").toArrow()
-    sent = spark.sparkContext.broadcast(list(zip(*(c.to_pylist() for c in rows.columns))))
+    sent = spark.sparkContext.broadcast(rows)
     score = _scorer(sent, order)
 
     trusted = known.filter(held_out).select(score("text", "lang").alias("s")).groupBy("s.model")
