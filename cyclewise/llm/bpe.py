@@ -17,7 +17,7 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from cyclewise.llm.columns import append, named
+from cyclewise.llm.columns import append, in_slices, named
 
 NO_RANK = 1 << 60
 SHORT_WORD = 256
-KNOWN_TEXTS = 1 << 18
+KNOWN_TEXTS = 1 << 17
 # Added to the code of a byte that ends a word.
 ENDING = 0x100
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -186,11 +186,14 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
     tokens and decode to an empty text. Own columns of these two names are replaced.
     """
 
-    @F.arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
+    def encoded(texts: pa.Array) -> pa.Array:
         bpe = codec(path)
         ids = [bpe.encode(t) for t in texts.fill_null("").to_pylist()]
         packed = pa.array((i.tobytes() for i in ids), pa.binary())
         return pa.StructArray.from_arrays([packed, pa.array(map(bpe.decode, ids), pa.string())], ["token_ids", "decoded"])
 
+    @F.arrow_udf(ENCODED)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(batches, encoded)
+
     return append(docs, encode(named(text)), ENCODED)

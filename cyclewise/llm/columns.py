@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,3 +27,15 @@ def append(df: DataFrame, result: Column, schema: StructType) -> DataFrame:
     return df.select(*own, result.alias(whole)).select(
         *own, *(F.col(whole)[f.name].alias(f.name) for f in schema.fields)
     )
+
+
+def in_slices(batches: Iterator, work: Callable[..., pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """``work`` on the columns of all ``batches``, a few rows at a time.
+
+    Python objects for texts and results take several times their bytes, and Spark sends
+    thousands of rows at once.
+    """
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for at in range(0, len(columns[0]), rows):
+            yield work(*(c.slice(at, rows) for c in columns))

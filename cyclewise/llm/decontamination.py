@@ -13,14 +13,14 @@ so memory doesn't grow with the benchmark.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from cyclewise.llm.columns import append, named
+from cyclewise.llm.columns import append, in_slices, named
 from cyclewise.workspace import shared_dir
 
 WINDOW = 13
@@ -193,8 +193,7 @@ def find_overlaps(
 
 
 def _pass(sent, shard: int):
-    @F.arrow_udf(FOUND)
-    def find(texts: pa.Array) -> pa.Array:
+    def found(texts: pa.Array) -> pa.Array:
         automaton = _built(shard, sent)
         out = []
         for value in texts.cast(pa.binary()).to_pylist():
@@ -206,6 +205,10 @@ def _pass(sent, shard: int):
         kind = [("n_words", pa.int64()), ("hits", pa.list_(span)), ("item_ids", pa.list_(pa.string()))]
         return pa.array(out, pa.struct(kind))
 
+    @F.arrow_udf(FOUND)
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(batches, found)
+
     return find
 
 

@@ -15,6 +15,7 @@ import functools
 import html
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cyclewise.llm.columns import append, named
+from cyclewise.llm.columns import append, in_slices, named
 
 PATH_BUCKETS, WORD_BUCKETS, MEASURES = 256, 64, 4
 FEATURES = PATH_BUCKETS + WORD_BUCKETS + MEASURES
@@ -297,12 +298,12 @@ def extract(pages: DataFrame, model: Labeller, column: str = "html") -> DataFram
     are each answered; an own column of that name is replaced.
     """
 
+    def extracted(values: pa.Array) -> pa.Array:
+        texts = main_texts(values.fill_null("").to_pylist(), model)
+        return pa.StructArray.from_arrays([pa.array(texts, pa.string())], ["main_text"])
+
     @F.arrow_udf(EXTRACTED)
-    def run(values: pa.Array) -> pa.Array:
-        out: list[str] = []
-        # A few pages at a time bound the memory for their features.
-        for at in range(0, len(values), 256):
-            out += main_texts(values[at : at + 256].fill_null("").to_pylist(), model)
-        return pa.StructArray.from_arrays([pa.array(out, pa.string())], ["main_text"])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(batches, extracted)
 
     return append(pages, run(named(column)), EXTRACTED)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from cyclewise.llm.columns import append, named
+from cyclewise.llm.columns import append, in_slices, named
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
@@ -102,11 +103,14 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     chosen = few.withColumn("rank", rank).filter(F.col("rank") <= sample)
 
-    @F.arrow_udf("binary")
-    def counted(texts: pa.Array) -> pa.Array:
+    def packed(texts: pa.Array) -> pa.Array:
         counts = map(gram_counts, texts.to_pylist())
         return pa.array([None if c is None else c.astype(np.float32).tobytes() for c in counts], pa.binary())
 
+    @F.arrow_udf("binary")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(batches, packed)
+
     found = chosen.select("lang", counted("text").alias("counts")).filter("counts IS NOT NULL").toArrow().to_pylist()
     if not found:
         return Model((), np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS))
@@ -134,11 +138,14 @@ def identify(docs: DataFrame, model: Model, text: str = "text", least: float = L
     columns with the three names are replaced.
     """
 
-    @F.arrow_udf(IDENTIFIED)
-    def predict(texts: pa.Array) -> pa.Array:
+    def predicted(texts: pa.Array) -> pa.Array:
         found = [model.predict(t) for t in texts.to_pylist()]
         names = pa.array([name for name, _ in found], pa.string())
         far = pa.array([score < least for _, score in found], pa.bool_())
         return pa.StructArray.from_arrays([names, pa.array([s for _, s in found], pa.float64()), far], IDENTIFIED.names)
 
+    @F.arrow_udf(IDENTIFIED)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(batches, predicted)
+
     return append(docs, predict(named(text)), IDENTIFIED)

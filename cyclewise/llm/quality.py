@@ -22,15 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from cyclewise.llm.columns import append, named
+from cyclewise.llm.columns import append, in_slices, named
 from cyclewise.operators.joins import lookup_join
 from cyclewise.workspace import shared_dir
 
 ORDER = 5
 PERPLEXITY_QUANTILE, AVERSION_QUANTILE = 0.99, 0.98
 MODEL_GRAMS = 2_000_000
-HELD_GRAMS = 1 << 18
-KNOWN_WORDS = 1 << 18
+HELD_GRAMS = 1 << 17
+KNOWN_WORDS = 1 << 17
+UNSEEN_GRAMS = 1 << 16
 LONGEST_KNOWN = 64
 BEGIN, END = "\x02", "\x03"
 TRUSTED, TOXIC = "trusted", "toxic"
@@ -44,27 +45,36 @@ def grams(word: str, order: int) -> list[str]:
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """(lang, side, gram, n) over all of ``texts`` (text, lang, side)."""
-    names = ["lang", "side", "gram", "n"]
+    schema = pa.schema([("lang", pa.string()), ("side", pa.string()), ("gram", pa.string()), ("n", pa.int64())])
 
-    def packed(counts: Counter) -> pa.RecordBatch:
-        columns = list(zip(*(key for key in counts))) or [(), (), ()]
-        values = [pa.array(c, pa.string()) for c in columns] + [pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(values, names)
+    def taken(found: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang, side), own in found.items():
+            columns = [pa.array(own, pa.string()), pa.array(own.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(own)), pa.repeat(side, len(own)), *columns], schema=schema)
+        found.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        for batch in batches:
-            words: dict[tuple, Counter] = defaultdict(Counter)
-            for text, lang, side in zip(*(c.to_pylist() for c in batch.columns)):
-                words[lang, side].update(text.split())
-            for (lang, side), own in words.items():
+        words: dict[tuple, Counter] = defaultdict(Counter)
+        found: dict[tuple, Counter] = defaultdict(Counter)
+
+        def add_up() -> None:
+            for model, own in words.items():
+                counts = found[model]
                 for word, n in own.items():
                     for gram in grams(word, order):
-                        found[lang, side, gram] += n
-                    if len(found) > HELD_GRAMS:
-                        yield packed(found)
-                        found.clear()
-        yield packed(found)
+                        counts[gram] += n
+            words.clear()
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                for text, lang, side in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
+                    words[lang, side].update(text.split())
+                if sum(map(len, words.values())) > HELD_GRAMS:
+                    add_up()
+                if sum(map(len, found.values())) > HELD_GRAMS:
+                    yield from taken(found)
+        add_up()
+        yield from taken(found)
 
     counted = texts.select("text", "lang", "side").mapInArrow(count, "lang string, side string, gram string, n long")
     return counted.groupBy("lang", "side", "gram").agg(F.sum("n").alias("n"))
@@ -123,6 +133,8 @@ class GramModel:
         # Below single characters lies an even share for each one seen, and one more.
         self.even = 1 / (1 + sum(len(g) == 1 for g in self.alpha))
         self.surprises = {g: -math.log(self.chance(g)) for g in self.alpha if len(g) == self.order}
+        self.alpha = {g: a for g, a in self.alpha.items() if len(g) < self.order}
+        self.most = len(self.surprises) + UNSEEN_GRAMS
 
     def chance(self, gram: str) -> float:
         """The probability of a gram's last character after the others."""
@@ -133,7 +145,13 @@ class GramModel:
     def surprise(self, word: list[str]) -> float:
         """Minus the natural logarithm of the probability of a word, given as its grams."""
         known = self.surprises.get
-        return sum([known(g) or -math.log(self.chance(g)) for g in word])
+        return sum([known(g) or self._unseen(g) for g in word])
+
+    def _unseen(self, gram: str) -> float:
+        surprise = -math.log(self.chance(gram))
+        if len(self.surprises) < self.most:
+            self.surprises[gram] = surprise
+        return surprise
 
 
 class Judge:
@@ -200,8 +218,7 @@ _LOADED: dict[str, Judges] = {}
 def _scorer(rows, order: int):
     name = uuid.uuid4().hex
 
-    @F.arrow_udf(SCORED)
-    def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
+    def scored(texts: pa.Array, langs: pa.Array) -> pa.Array:
         if name not in _LOADED:
             _LOADED.clear()
             _LOADED[name] = Judges(rows.value, order)
@@ -211,6 +228,10 @@ def _scorer(rows, order: int):
         kinds = (pa.string(), pa.float64(), pa.float64())
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], SCORED.names)
 
+    @F.arrow_udf(SCORED)
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return in_slices(batches, scored)
+
     return score
 
 

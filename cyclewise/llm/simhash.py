@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from cyclewise.llm.buckets import Forest, in_blocks, map_groups
-from cyclewise.llm.columns import named
+from cyclewise.llm.columns import in_slices, named
 from cyclewise.operators.components import component_labels
 from cyclewise.workspace import shared_dir
 
@@ -54,8 +54,10 @@ def with_fingerprint(docs: DataFrame, shingle: int, text: str = "text") -> DataF
     """``docs`` with ``fingerprint``, a long that replaces an own column of that name."""
 
     @F.arrow_udf(LongType())
-    def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(
+            batches, lambda t: pa.array([fingerprint(x or b"", shingle) for x in t.cast(pa.binary()).to_pylist()], pa.int64())
+        )
 
     return docs.withColumn("fingerprint", compute(named(text)))
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cyclewise.llm.columns import append, named
+from cyclewise.llm.columns import append, in_slices, named
 
 BATCH_BYTES = 1 << 20
-KNOWN_PIECES = 1 << 18
+KNOWN_PIECES = 1 << 17
 LONGEST_KNOWN = 256
 # The separators U+001C to U+001F are ordinary characters for the tokenizers.
 PIECES = re.compile(
@@ -110,8 +110,8 @@ def count_tokens(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """
 
     @F.arrow_udf(LongType())
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(counter(path).count(texts.fill_null("").to_pylist()), pa.int64())
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(batches, lambda t: pa.array(counter(path).count(t.fill_null("").to_pylist()), pa.int64()), 1024)
 
     size = F.coalesce(F.octet_length(named(text)), F.lit(0)).cast("long")
     return append(docs, F.struct(size.alias("n_bytes"), count(named(text)).alias("n_tokens")), COUNTED)
