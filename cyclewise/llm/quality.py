@@ -26,9 +26,9 @@ from cyclewise.llm.columns import append, in_slices, named
 from cyclewise.operators.joins import lookup_join
 from cyclewise.workspace import shared_dir
 
-ORDER = 5
+ORDER = 4
 PERPLEXITY_QUANTILE, AVERSION_QUANTILE = 0.99, 0.98
-MODEL_GRAMS = 2_000_000
+MODEL_GRAMS = 1_000_000
 HELD_GRAMS = 1 << 17
 KNOWN_WORDS = 1 << 17
 UNSEEN_GRAMS = 1 << 16
