@@ -29,7 +29,7 @@ from cyclewise.llm.columns import append, in_slices, named
 
 NO_RANK = 1 << 60
 SHORT_WORD = 256
-KNOWN_TEXTS = 1 << 17
+KNOWN_TEXTS = 1 << 16
 # Added to the code of a byte that ends a word.
 ENDING = 0x100
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

@@ -30,8 +30,8 @@ ORDER = 4
 PERPLEXITY_QUANTILE, AVERSION_QUANTILE = 0.99, 0.98
 MODEL_GRAMS = 1_000_000
 HELD_GRAMS = 1 << 17
-KNOWN_WORDS = 1 << 17
-UNSEEN_GRAMS = 1 << 16
+KNOWN_WORDS = 1 << 16
+UNSEEN_GRAMS = 1 << 13
 LONGEST_KNOWN = 64
 BEGIN, END = "\x02", "\x03"
 TRUSTED, TOXIC = "trusted", "toxic"
