@@ -74,7 +74,5 @@ def hour_window_start(text: Column) -> Column:
     """Start of the departure's clock hour as a timestamp without zone, from the
     first 13 characters of the text; a ``T`` or a space separator both work."""
     head = F.substring(text, 1, 13)
-    return F.try_to_timestamp(
-        F.concat(F.regexp_replace(head, "T", " "), F.lit(":00:00")),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
-    ).cast("timestamp_ntz")
+    # A cast by way of a zoned timestamp would shift hours that the session's zone skips.
+    return F.concat(F.regexp_replace(head, "T", " "), F.lit(":00:00")).try_cast("timestamp_ntz")

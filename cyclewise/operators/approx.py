@@ -65,7 +65,9 @@ def heavy_origin_stations(trips: DataFrame, phi: float = 0.01, max_tracked: int
     return items.filter(F.col("rides_est") >= F.lit(0.75 * phi) * F.col("n")).select("station_id", "rides_est")
 
 
-def ride_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability
-    ``fraction``; the same input and seed give the same rows."""
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+def stored_row_sample(stored: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Bernoulli sample of a table read from Parquet: each row is kept with
+    probability ``fraction`` by a hash of its file, its place there and ``seed``.
+    So the same files and seed give the same rows, however Spark splits the files."""
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return stored.filter(F.pmod(place, F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000)))

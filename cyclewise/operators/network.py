@@ -12,49 +12,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclewise.operators.components import component_labels
 from cyclewise.workspace import shared_dir
 
 
-def station_nodes(trips: DataFrame) -> DataFrame:
+def station_pairs(trips: DataFrame) -> DataFrame:
+    """Rides from each station to each, ``src, dst, w``, written once to the shared
+    checkpoint folder; NULL stations are pairs of their own."""
+    shared_dir(trips.sparkSession)
+    ends = [F.col("start_station").alias("src"), F.col("end_station").alias("dst")]
+    return trips.groupBy(*ends).agg(F.count(F.lit(1)).alias("w")).checkpoint()
+
+
+def station_nodes(pairs: DataFrame) -> DataFrame:
     """Non-NULL station ids seen as origin or destination."""
-    ends = trips.select(F.explode(F.array("start_station", "end_station")).alias("id"))
-    return ends.filter(F.col("id").isNotNull()).distinct()
+    return pairs.select(F.explode(F.array("src", "dst")).alias("id")).filter("id IS NOT NULL").distinct()
 
 
-def weighted_edges(trips: DataFrame) -> DataFrame:
+def weighted_edges(pairs: DataFrame) -> DataFrame:
     """Directed edges ``src -> dst`` weighted by rides, without self-loops."""
-    rides = trips.filter(
-        F.col("start_station").isNotNull()
-        & F.col("end_station").isNotNull()
-        & (F.col("start_station") != F.col("end_station"))
-    )
-    return rides.groupBy(F.col("start_station").alias("src"), F.col("end_station").alias("dst")).agg(
-        F.count(F.lit(1)).alias("w")
-    )
+    return pairs.filter("src <> dst")
 
 
 def pagerank(
     trips: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-6,
-    max_iter: int = 200,
 ) -> DataFrame:
     """Weighted PageRank; rank mass of nodes without out-edges is spread evenly.
 
     Iterates until the largest change of any rank falls below ``tol`` times
-    that rank, or ``max_iter`` is reached.
+    that rank, which ``damping`` below one ensures.
     """
-    spark = trips.sparkSession
-    shared_dir(spark)
-    nodes = station_nodes(trips).checkpoint(eager=True)
-    edges = weighted_edges(trips)
+    pairs = station_pairs(trips)
+    nodes = station_nodes(pairs).checkpoint(eager=True)
+    edges = weighted_edges(pairs)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     probs = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     probs = probs.checkpoint(eager=True)
     dangling = nodes.join(out_w.select(F.col("src").alias("id")), "id", "left_anti").checkpoint(eager=True)
     n = nodes.count()
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
-    for _ in range(max_iter):
+    while True:
         contrib = (
             probs.join(ranks.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -77,43 +76,19 @@ def pagerank(
             .first()[0]
         )
         ranks = new
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
     return ranks.select(F.col("id").cast("int").alias("station_id"), "rank")
 
 
-def connected_components(trips: DataFrame, min_rides: int = 5, max_iter: int = 1000) -> DataFrame:
+def connected_components(trips: DataFrame, min_rides: int = 5) -> DataFrame:
     """Connected groups of stations linked by at least ``min_rides`` rides in
-    either direction combined; each group is named by its smallest id.
-
-    Min-label propagation: every node repeatedly takes the smallest label among
-    itself and its neighbours, until no label changes.
-    """
-    spark = trips.sparkSession
-    shared_dir(spark)
-    nodes = station_nodes(trips)
-    directed = weighted_edges(trips)
-    undirected = directed.select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w"
-    ).groupBy("a", "b").agg(F.sum("w").alias("w"))
-    links = undirected.filter(F.col("w") >= min_rides).select("a", "b")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    either direction combined; each group is named by its smallest id."""
+    pairs = station_pairs(trips)
+    ends = [F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")]
+    links = weighted_edges(pairs).groupBy(*ends).agg(F.sum("w").alias("w")).filter(F.col("w") >= min_rides)
+    alone = station_nodes(pairs).select(F.col("id").alias("a"), F.col("id").alias("b"))
+    labels = component_labels(links.select("a", "b").unionByName(alone)).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").cast("int").alias("station_id"),

@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.operators import quality
@@ -34,7 +32,6 @@ from cyclewise.storage import child_names, latest_version_path, write_marker, wr
 from cyclewise.workspace import new_location, shared_dir
 
 TRIP_COLS_SQL = ", ".join(TRIP_COLUMNS)
-PARALLEL_PERIODS = 4
 
 
 def trip_month_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -244,64 +241,49 @@ UNION ALL SELECT {TRIP_COLS_SQL} FROM trips WHERE ride_id IS NULL""",
 
 
 def _committed(spark: SparkSession, root: str) -> dict[str, str]:
-    """Committed periods of a restartable load: period -> attempt id."""
-    out = {}
-    for name in child_names(spark, f"{root}/_committed"):
-        if "@" in name:
-            period, attempt = name.split("@", 1)
-            out[period] = attempt
-    return out
-
-
-def load_periods(
-    spark: SparkSession,
-    trip_log: DataFrame,
-    root: str,
-    stop_after: int | None = None,
-    parallel: int = PARALLEL_PERIODS,
-) -> DataFrame:
-    """Load a usage log period by period into ``root`` so that a run stopped
-    at any point and started again stores each period's rows exactly once.
-
-    Each period is written to a new attempt folder; only after the write has
-    finished is a commit marker ``_committed/<period>@<attempt>`` created.
-    A restart skips committed periods and rewrites the others into fresh
-    attempts, so a partly written attempt is never read. Up to ``parallel``
-    periods load at once; each still commits on its own. ``stop_after`` ends
-    the run after that many newly loaded periods (to resume later).
+    """Committed files of a restartable load: file key -> attempt id."""
+    names = child_names(spark, f"{root}/_committed")
+    return dict(sorted(name.split("@", 1) for name in names if "@" in name))
+
+
+def _file_key(source_file: Column) -> Column:
+    """A name for a delivered file that any file system takes."""
+    return F.md5(F.coalesce(source_file, F.lit("")))
+
+
+def load_files(spark: SparkSession, trip_log: DataFrame, root: str, stop_after: int | None = None) -> DataFrame:
+    """Load a usage log file by file into ``root`` so that a run stopped at any
+    point and started again stores each file's rows exactly once.
+
+    All files that aren't committed yet are written in one pass, each to a
+    folder of its own inside a new attempt; then a marker
+    ``_committed/<file key>@<attempt>`` commits each. A restart skips committed
+    files, so a partly written attempt is never read. ``stop_after`` ends the
+    run after that many newly loaded files (to resume later).
     """
+    keyed = trip_log.withColumn("file_key", _file_key(F.col("source_file")))
     # One value per delivered file: a short list, not data.
-    periods = sorted(
-        r[0]
-        for r in trip_log.select(usage_period(F.col("source_file")).alias("p")).distinct().collect()
-        if r[0] is not None
-    )
+    files = sorted(r[0] for r in keyed.select("file_key").distinct().collect())
     done = _committed(spark, root)
-    pending = [p for p in periods if p not in done]
-    if stop_after is not None:
-        pending = pending[:stop_after]
-
-    @inheritable_thread_target(spark)
-    def load(period: str) -> None:
+    pending = [f for f in files if f not in done][:stop_after]
+    if pending:
         attempt = uuid.uuid4().hex
-        rows = normalize_trips(trip_log.filter(_period_filter([period])))
-        rows.select(TRIP_COLUMNS).write.mode("errorifexists").parquet(f"{root}/data/{period}/{attempt}")
-        write_marker(spark, f"{root}/_committed/{period}@{attempt}")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(load, pending))
+        rows = normalize_trips(keyed.filter(F.col("file_key").isin(pending)), "file_key")
+        rows.hint("rebalance", "file_key").write.partitionBy("file_key").parquet(f"{root}/data/{attempt}")
+        for key in pending:
+            write_marker(spark, f"{root}/_committed/{key}@{attempt}")
     return read_loaded(spark, root)
 
 
 def read_loaded(spark: SparkSession, root: str) -> DataFrame:
-    """The committed contents of a period-by-period load."""
-    paths = [f"{root}/data/{p}/{a}" for p, a in sorted(_committed(spark, root).items())]
+    """The committed contents of a file-by-file load."""
+    paths = [f"{root}/data/{attempt}/file_key={key}" for key, attempt in _committed(spark, root).items()]
     if not paths:
         return spark.createDataFrame([], TRIPS)
     return spark.read.schema(TRIPS).parquet(*paths).select(TRIP_COLUMNS)
 
 
 def trip_load_restart(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Restartable period-by-period load of the usage log; returns the stored table."""
-    return load_periods(spark, tables.trip_log(spark, tables_dir), root or new_location(spark, "trip_load"))
+    """Restartable file-by-file load of the usage log; returns the stored table."""
+    return load_files(spark, tables.trip_log(spark, tables_dir), root or new_location(spark, "trip_load"))
 

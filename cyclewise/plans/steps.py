@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions import timeparts as tp
 from cyclewise.operators import filters, stations, usage
-from cyclewise.plans.loads import trip_period_scan
 from cyclewise.plans.sql_views import PARTS_CTE, STATES_CTE, TRIPS_CTE, with_views
 from cyclewise.schemas import STATION_STATE_COLUMNS, TRIP_COLUMNS
 from cyclewise.sources import tables
 from cyclewise.sources.stations import first_station_states, station_period, station_states
-from cyclewise.sources.trips import union_periods as union_frames
 
 TRIP_COLS_SQL = ", ".join(TRIP_COLUMNS)
 _RAW_COLS = (
@@ -356,11 +354,9 @@ PREVIEW_SQL = with_views(
 
 
 def union_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """UNION ALL of the per-year period scans; repeated rows are kept."""
-    # One value per delivered file: a short list, not data.
-    years = [r[0] for r in tables.trips(spark, tables_dir).select("source_period").distinct().collect() if r[0]]
-    frames = [trip_period_scan(spark, tables_dir, year=y) for y in sorted({p[:4] for p in years})]
-    return union_frames(frames)
+    """All delivered periods as one table, read once; repeated rows and rows of
+    files without a period are kept."""
+    return tables.trips(spark, tables_dir)
 
 
-UNION_PERIODS_SQL = with_views(TRIPS_CTE, body="SELECT * FROM trips WHERE source_period IS NOT NULL")
+UNION_PERIODS_SQL = with_views(TRIPS_CTE, body="SELECT * FROM trips")

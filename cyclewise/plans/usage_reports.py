@@ -14,6 +14,7 @@ from cyclewise.operators import calendar as cal
 from cyclewise.plans.sql_views import PARTS_CTE, TRIPS_CTE, with_views
 from cyclewise.schemas import TRIP_COLUMNS
 from cyclewise.sources import tables
+from cyclewise.sources.trips import normalize_trips
 
 TRIP_COLS_SQL = ", ".join(TRIP_COLUMNS)
 
@@ -342,7 +343,7 @@ def approx_top_start_stations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def ride_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible Bernoulli sample of about one ride in a hundred."""
-    return approx.ride_sample(tables.trips(spark, tables_dir), fraction=0.01, seed=7)
+    return normalize_trips(approx.stored_row_sample(tables.trip_log(spark, tables_dir), fraction=0.01, seed=7))
 
 
 def daily_rides(spark: SparkSession, tables_dir: str) -> DataFrame:

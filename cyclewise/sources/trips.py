@@ -25,11 +25,12 @@ def usage_period(source_file: Column) -> Column:
     return F.nullif(F.regexp_extract(source_file, USAGE_PERIOD_PATTERN, 1), F.lit(""))
 
 
-def normalize_trips(raw: DataFrame) -> DataFrame:
+def normalize_trips(raw: DataFrame, *kept: str) -> DataFrame:
     """Raw usage rows (with ``source_file``) to the normalised trips columns.
 
     Ids and codes are copied unchanged; the departure text is cut into
-    ``year, month, day, hour`` at fixed positions, with no time-zone shift.
+    ``year, month, day, hour`` at fixed positions, with no time-zone shift; an
+    empty part is NULL, as it is once stored. Columns named in ``kept`` stay.
     """
     d = F.col("unplug_hourTime").getField("$date")
     return raw.select(
@@ -42,12 +43,13 @@ def normalize_trips(raw: DataFrame) -> DataFrame:
         F.col("idunplug_station").alias("start_station"),
         F.col("idplug_station").alias("end_station"),
         F.col("ageRange").alias("age"),
-        tp.year_of(d).alias("year"),
-        tp.month_of(d).alias("month"),
+        F.nullif(tp.year_of(d), F.lit("")).alias("year"),
+        F.nullif(tp.month_of(d), F.lit("")).alias("month"),
         tp.day_of(d).alias("day"),
         tp.clock_of(d).alias("hour"),
         "zip_code",
         usage_period(F.col("source_file")).alias("source_period"),
+        *kept,
     )
 
 
@@ -118,9 +120,10 @@ def union_periods(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def write_trips(trips: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store normalised trips partitioned by departure year and month."""
+    """Store normalised trips partitioned by departure year and month, a few files each."""
     (
         trips.select(TRIP_COLUMNS)
+        .hint("rebalance", "year", "month")
         .write.mode(mode)
         .partitionBy("year", "month")
         .parquet(path)

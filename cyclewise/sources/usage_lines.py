@@ -24,7 +24,9 @@ from cyclewise.schemas import INTEGER_KEYS, REQUIRED_KEYS, TRIP_COLUMNS
 from cyclewise.sources.trips import usage_period
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_WHITESPACE = " \t\r\n\f\u000b"
+# Every character with Unicode's White_Space property.
+_WHITESPACE = " \t\r\n\f\u000b\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_LINE_END = "cyclewise:end-of-line"
 
 
 def _field(v: Column, key: str) -> Column:
@@ -43,6 +45,17 @@ def _type(key: str) -> str:
     return f"t_{key}"
 
 
+def _only_value(body: Column) -> Column:
+    """The JSON value that makes up all of ``body``, or NULL.
+
+    Parsing stops after the first value, so the text becomes the first element of
+    an array whose second one can only be read if nothing else stands between.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{_LINE_END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _LINE_END) & ~body.contains(_LINE_END)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_usage_lines(lines: DataFrame) -> DataFrame:
     """Classify every non-blank line; keeps the parsed VARIANT as ``doc``.
 
@@ -54,9 +67,7 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
     the per-key value columns.
     """
     body = F.btrim(F.col("line"), F.lit(_WHITESPACE))
-    parsed = lines.filter(F.length(body) > 0).select(
-        "source_file", "line_no", "line", F.try_parse_json(body).alias("doc")
-    )
+    parsed = lines.filter(F.length(body) > 0).select("source_file", "line_no", "line", _only_value(body).alias("doc"))
     values = parsed.select(
         "*",
         F.schema_of_variant("doc").alias("t_doc"),

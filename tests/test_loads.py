@@ -38,25 +38,38 @@ def _multiset(df):
     return collections.Counter(repr(r) for r in rows_of_spark(df.select(TRIP_COLUMNS)))
 
 
-def test_restart_stores_each_period_once(spark):
+def test_restart_stores_each_file_once(spark):
     d = tables_dir("odd")
     root = tempfile.mkdtemp(prefix="load-")
     log = tables.trip_log(spark, d)
-    first = loads.load_periods(spark, log, root, stop_after=3)
-    assert first.select("source_period").distinct().count() == 3
+    first = loads.load_files(spark, log, root, stop_after=3)
+    assert first.count() < log.count() and len(loads._committed(spark, root)) == 3
     # An attempt that died half-way: files without a commit marker.
-    pending = sorted(loads._committed(spark, root))[-1]
-    next_period = sorted(
-        r[0] for r in tables.trips(spark, d).select("source_period").distinct().collect() if r[0] > pending
-    )[0]
-    half = tables.trips(spark, d).filter(F.col("source_period") == next_period).limit(5)
-    half.write.parquet(os.path.join(root, "data", next_period, "dead-attempt"))
-    loads.load_periods(spark, log, root, stop_after=2)
-    final = loads.load_periods(spark, log, root)
-    again = loads.load_periods(spark, log, root)
+    tables.trips(spark, d).limit(5).write.parquet(os.path.join(root, "data", "dead", "file_key=x"))
+    loads.load_files(spark, log, root, stop_after=2)
     expected = _multiset(tables.trips(spark, d))
-    assert _multiset(final) == expected
-    assert _multiset(again) == expected
+    assert _multiset(loads.load_files(spark, log, root)) == expected
+    assert _multiset(loads.load_files(spark, log, root)) == expected
+
+
+def test_restart_takes_new_files_of_known_and_unknown_periods(spark):
+    log = tables.trip_log(spark, tables_dir("odd")).limit(50)
+    root = tempfile.mkdtemp(prefix="load-")
+    loads.load_files(spark, log, root)
+    # Made up for the test: a second file of a finished period, and one without a period.
+    more = log.limit(10).withColumn("source_file", F.lit("201801_Usage_Second.json"))
+    odd = log.limit(7).withColumn("source_file", F.lit("extra rides.json"))
+    assert loads.load_files(spark, log.unionByName(more).unionByName(odd), root).count() == 67
+
+
+# Broken lines, made up for the test: more or less than one JSON object.
+@pytest.mark.parametrize("tail", [" xyz", "{}", "}", ', {"a": 1}', "]", ' , "x"'])
+def test_lines_hold_one_object_only(spark, tail):
+    good = tables.usage_lines(spark, tables_dir("odd")).filter("line LIKE '%}'").limit(1).collect()[0].line
+    rows = [("f", 1, good), ("f", 2, good.strip() + tail), ("f", 3, "\u00a0\u2003"), ("f", 4, f"\u00a0{good}")]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    found = {r.line_no: r.reason for r in ul.parse_usage_lines(lines).collect()}
+    assert found[2] == "bad_json" and found[1] == found[4] != "bad_json" and 3 not in found
 
 
 def test_redelivery_merge_is_idempotent(spark):
