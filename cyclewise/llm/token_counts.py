@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cyclewise.llm.columns import append, in_slices, named
 
 BATCH_BYTES = 1 << 20
-KNOWN_PIECES = 1 << 17
+KNOWN_PIECES = 1 << 19
 LONGEST_KNOWN = 256
 # The separators U+001C to U+001F are ordinary characters for the tokenizers.
 PIECES = re.compile(
