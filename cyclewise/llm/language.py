@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from cyclewise.llm.columns import append, in_slices, named
+from cyclewise.operators.joins import lookup_join
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
@@ -99,7 +100,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
     # A share of the hashes that holds about twice the sample is ranked, not all texts.
     share = (2.0 * sample / F.count(F.lit(1))).alias("share")
     shares = rows.groupBy("lang").agg(share)
-    few = rows.join(shares, "lang").filter(F.col("place") / float(1 << 64) + 0.5 <= F.col("share") + 1e-3)
+    few = lookup_join(rows, shares, "lang", "inner").filter(F.col("place") / float(1 << 64) + 0.5 <= F.col("share") + 1e-3)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     chosen = few.withColumn("rank", rank).filter(F.col("rank") <= sample)
 
