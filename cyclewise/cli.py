@@ -36,13 +36,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("job", help="<module>.<function>, e.g. usage_reports.season_report")
     parser.add_argument("tables_dir", help="folder holding trip_log, station_feed, usage_lines, code_book")
     parser.add_argument("--out", help="where to write the result (must not exist)")
+    parser.add_argument("--store", help="where a job that stores tables keeps them")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     session = spark or (
         SparkSession.builder.appName(f"cyclewise {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     )
-    result = resolve(args.job)(session, args.tables_dir)
+    result = resolve(args.job)(session, args.tables_dir, *([args.store] if args.store else []))
     if args.out:
         writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":

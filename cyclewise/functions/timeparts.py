@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY, HOUR = 86_400, 3_600
+
 
 def year_of(text: Column) -> Column:
     return F.substring(text, 1, 4)
@@ -76,3 +78,17 @@ def hour_window_start(text: Column) -> Column:
     head = F.substring(text, 1, 13)
     # A cast by way of a zoned timestamp would shift hours that the session's zone skips.
     return F.concat(F.regexp_replace(head, "T", " "), F.lit(":00:00")).try_cast("timestamp_ntz")
+
+
+def clock_seconds(text: Column) -> Column:
+    """Seconds from 1970 to a time as written, without any zone; NULL unless the first
+    19 characters, with a ``T`` or a space between date and clock, are a time."""
+    head = F.translate(time19(text), "T", " ")
+    t = F.when(F.length(head) == 19, head.try_cast("timestamp_ntz"))
+    return F.unix_date(t.cast("date")).cast("long") * DAY + F.hour(t) * HOUR + F.minute(t) * 60 + F.second(t)
+
+
+def clock_time(seconds: Column) -> Column:
+    """The timestamp without zone that ``clock_seconds`` counts to."""
+    date = F.date_from_unix_date(F.floor(seconds / DAY).cast("int"))
+    return date.cast("timestamp_ntz") + F.make_dt_interval(secs=F.pmod(seconds, F.lit(DAY)))

@@ -68,10 +68,19 @@ def user_type_ratio(trips: DataFrame, numerator: int = 3, denominator: int = 2)
     )
 
 
+def rides_per_day(trips: DataFrame) -> DataFrame:
+    """Rides per departure year, month and day text; NULL years and months left out."""
+    dated = trips.filter(F.col("year").isNotNull() & F.col("month").isNotNull())
+    return dated.groupBy("year", "month", "day").agg(ride_count())
+
+
 def monthly_ride_averages(trips: DataFrame) -> DataFrame:
     """Rides, days with a ride and average rides per such day, per departure month."""
-    dated = trips.filter(F.col("year").isNotNull() & F.col("month").isNotNull())
-    per_day = dated.groupBy("year", "month", "day").agg(ride_count())
+    return monthly_averages(rides_per_day(trips))
+
+
+def monthly_averages(per_day: DataFrame) -> DataFrame:
+    """``monthly_ride_averages`` from ``rides_per_day``."""
     monthly = per_day.groupBy("year", "month").agg(
         F.sum("rides").cast("bigint").alias("rides"),
         F.count("day").cast("bigint").alias("active_days"),
@@ -212,10 +221,10 @@ def travel_time_stats(trips: DataFrame) -> DataFrame:
 def rides_per_user_day(trip_log: DataFrame) -> DataFrame:
     """Distribution of distinct rides per rider-day code.
 
-    Exact repeats of a whole usage row count once, so rows are first made
-    distinct (a shuffle keyed by every column, with map-side de-duplication).
+    Exact repeats of a whole usage row count once. Rows are shuffled by rider-day
+    code once, which serves both the removal of repeats and the count.
     """
-    distinct_rows = trip_log.filter(F.col("user_day_code").isNotNull()).distinct()
+    distinct_rows = trip_log.filter(F.col("user_day_code").isNotNull()).repartition("user_day_code").distinct()
     per_code = distinct_rows.groupBy("user_day_code").agg(F.count(F.lit(1)).alias("n"))
     dist = per_code.groupBy("n").agg(F.count(F.lit(1)).alias("user_days"))
     return dist.select(

@@ -135,6 +135,15 @@ CODE_BOOK = T.StructType(
     ]
 )
 
+# Daily weather of the fleet's city.
+WEATHER = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("precipitation", T.DoubleType()),
+    ]
+)
+
 USAGE_LINES = T.StructType(
     [
         T.StructField("source_file", T.StringType()),

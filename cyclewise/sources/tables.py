@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewise.schemas import CODE_BOOK, RAW_STATION_FEED, RAW_TRIP_LOG, USAGE_LINES
+from cyclewise.schemas import CODE_BOOK, RAW_STATION_FEED, RAW_TRIP_LOG, USAGE_LINES, WEATHER
 from cyclewise.sources.stations import station_states
 from cyclewise.sources.trips import normalize_trips
 from cyclewise.workspace import table_path
@@ -33,6 +33,10 @@ def code_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(CODE_BOOK).parquet(table_path(tables_dir, "code_book"))
 
 
+def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(WEATHER).parquet(table_path(tables_dir, "weather"))
+
+
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised trips over the stored usage log."""
     return normalize_trips(trip_log(spark, tables_dir))

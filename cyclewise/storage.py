@@ -58,17 +58,18 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/v={v[-1]}" if v else None
 
 
-def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version under ``root`` and return its path.
-
-    The number follows every existing version folder, complete or not, so a
-    folder left half-written by a failed run is skipped, never overwritten.
-    """
-    spark = df.sparkSession
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """The folder after every existing version, complete or not, so that one left
+    half-written by a failed run is skipped, never overwritten."""
     taken = [
         int(name[2:]) for name in child_names(spark, root) if name.startswith("v=") and name[2:].isdigit()
     ]
-    path = f"{root}/v={max(taken) + 1 if taken else 1}"
+    return f"{root}/v={max(taken) + 1 if taken else 1}"
+
+
+def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version under ``root`` and return its path."""
+    path = next_version_path(df.sparkSession, root)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

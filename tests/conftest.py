@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_log", "station_feed", "usage_lines", "code_book")
+TABLES = ("trip_log", "station_feed", "usage_lines", "code_book", "weather")
 
 
 def data_root() -> str:
