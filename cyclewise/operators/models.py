@@ -36,7 +36,8 @@ def demand_forecast(trips: DataFrame, horizon: int = 7, weeks: int = 4) -> DataF
     ``horizon`` days after the last recorded date: the mean of the same
     weekday over the previous ``weeks`` weeks, days without rides counting 0
     (weeks before the first recorded date are left out)."""
-    daily = daily_departures(trips)
+    shared_dir(trips.sparkSession)
+    daily = daily_departures(trips).checkpoint()
     span = daily.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     first = span.select("first").scalar()
     last = span.select("last").scalar()

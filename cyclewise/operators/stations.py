@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cyclewise.operators.usage import ride_count
 from cyclewise.schemas import CURRENT_STATE_COLUMNS
 from cyclewise.functions import timeparts as tp
+from cyclewise.workspace import shared_dir
 
 DIRECTION_COLUMN = {"start": "start_station", "end": "end_station"}
 
@@ -37,7 +38,19 @@ def station_ranking(trips: DataFrame, direction: str) -> DataFrame:
 
 def top_stations(trips: DataFrame, direction: str, k: int = 10) -> DataFrame:
     """The first ``k`` rows of ``station_ranking``."""
-    top = rides_per_station(trips, direction).orderBy(*_busiest_first()).limit(k)
+    return _top(rides_per_station(trips, direction), k)
+
+
+def top_of_both_ends(trips: DataFrame, k: int) -> dict[str, DataFrame]:
+    """``top_stations`` of both directions from one pass over the rides."""
+    shared_dir(trips.sparkSession)
+    ends = F.array(*(F.struct(F.lit(d).alias("direction"), F.col(c).alias("station_id")) for d, c in DIRECTION_COLUMN.items()))
+    counts = trips.select(F.inline(ends)).groupBy("direction", "station_id").agg(ride_count()).checkpoint()
+    return {d: _top(counts.filter(F.col("direction") == d).drop("direction"), k) for d in DIRECTION_COLUMN}
+
+
+def _top(counts: DataFrame, k: int) -> DataFrame:
+    top = counts.orderBy(*_busiest_first()).limit(k)
     w = Window.orderBy(*_busiest_first())
     return top.select("station_id", "rides", F.row_number().over(w).cast("int").alias("rank"))
 
@@ -60,9 +73,7 @@ def with_station_names(ranking: DataFrame, states: DataFrame) -> DataFrame:
 
 def popular_stations_report(trips: DataFrame, states: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest origins and destinations with their names."""
-    tops = [
-        top_stations(trips, d, k).withColumn("direction", F.lit(d)) for d in ("start", "end")
-    ]
+    tops = [top.withColumn("direction", F.lit(d)) for d, top in top_of_both_ends(trips, k).items()]
     both = tops[0].unionByName(tops[1])
     named = both.join(station_names(states), "station_id", "left")
     return named.select("direction", "rank", "station_id", "rides", "name")
@@ -78,10 +89,11 @@ def top_station_probe(trips: DataFrame, first_states: DataFrame) -> DataFrame:
 
 def top_station_overlap(trips: DataFrame, k: int = 10) -> DataFrame:
     """Which stations are in both the top-``k`` origin and destination lists."""
-    s = top_stations(trips, "start", k).select(
+    tops = top_of_both_ends(trips, k)
+    s = tops["start"].select(
         F.col("station_id").alias("s_id"), F.col("rank").alias("start_rank")
     )
-    e = top_stations(trips, "end", k).select(
+    e = tops["end"].select(
         F.col("station_id").alias("e_id"), F.col("rank").alias("end_rank")
     )
     joined = s.join(e, s["s_id"].eqNullSafe(e["e_id"]), "full")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cyclewise.functions import timeparts as tp
 from cyclewise.functions.text import nfkc_trim
 from cyclewise.operators.joins import lookup_join
+from cyclewise.workspace import shared_dir
 
 
 def ride_count():
@@ -131,12 +132,17 @@ def age_report(trips: DataFrame, code_book: DataFrame) -> DataFrame:
 
 
 def travel_time_by_day_part(trips: DataFrame) -> DataFrame:
-    """Rides, mean and exact median duration per day part."""
-    parts = with_day_part(trips).filter(F.col("day_part").isNotNull())
+    """Rides, mean and exact median duration per day part.
+
+    Rides are first counted per duration, so the final step gets one row for each
+    different duration, whatever the number of rides and tasks.
+    """
+    parts = rides_by(with_day_part(trips).filter(F.col("day_part").isNotNull()), "day_part", "travel_time")
+    t, n = F.col("travel_time"), F.col("rides")
     return parts.groupBy("day_part").agg(
-        ride_count(),
-        F.avg("travel_time").alias("avg_seconds"),
-        F.median("travel_time").cast("double").alias("median_seconds"),
+        F.sum(n).alias("rides"),
+        F.try_divide(F.sum(t * n).cast("double"), F.sum(F.when(t.isNotNull(), n))).alias("avg_seconds"),
+        F.percentile(t, 0.5, n).alias("median_seconds"),
     )
 
 
@@ -194,15 +200,14 @@ def round_trip_share(trips: DataFrame) -> DataFrame:
 def travel_time_stats(trips: DataFrame) -> DataFrame:
     """Exact duration quartiles and 90th percentile per user type.
 
-    ``percentile`` keeps a count per distinct duration in its buffer, so a
-    group's memory grows with distinct durations, not with rides.
+    Rides are first counted per duration, as in ``travel_time_by_day_part``.
     """
-    t = F.col("travel_time")
-    out = trips.groupBy("user_type").agg(
-        ride_count(),
-        F.count(t).cast("bigint").alias("timed"),
+    t, n = F.col("travel_time"), F.col("rides")
+    out = rides_by(trips, "user_type", "travel_time").groupBy("user_type").agg(
+        F.sum(n).alias("rides"),
+        F.coalesce(F.sum(F.when(t.isNotNull(), n)), F.lit(0)).alias("timed"),
         F.min(t).alias("min_s"),
-        F.percentile(t, [0.25, 0.5, 0.75, 0.9]).alias("q"),
+        F.percentile(t, [0.25, 0.5, 0.75, 0.9], n).alias("q"),
         F.max(t).alias("max_s"),
     )
     return out.select(
@@ -238,15 +243,16 @@ def zip_code_activity(trips: DataFrame) -> DataFrame:
     """Rides and distinct rider-days per normalised postal code.
 
     Codes are NFKC-normalised and trimmed in Python, but only once per distinct
-    raw code: rides are first reduced to (raw code, rider-day) pairs, the
-    distinct raw codes (a narrow one-column scan) are normalised, and the
+    raw code: rides are first reduced to (raw code, rider-day) pairs, whose
+    distinct raw codes are normalised, and the
     mapping is joined back through a size-checked broadcast, so a hot code
     (say, the empty one) never piles up in one shuffle partition.
     """
-    pairs = trips.groupBy("zip_code", "user_day_code").agg(ride_count())
-    codes = trips.select("zip_code").filter(F.col("zip_code").isNotNull()).distinct()
+    shared_dir(trips.sparkSession)
+    pairs = trips.groupBy("zip_code", "user_day_code").agg(ride_count()).checkpoint()
+    codes = pairs.select("zip_code").filter(F.col("zip_code").isNotNull()).distinct()
     mapping = codes.withColumn("zip", nfkc_trim(F.col("zip_code")))
-    mapping = mapping.withColumn("zip", F.when(F.length("zip") > 0, F.col("zip")))
+    mapping = mapping.withColumn("zip", F.when(F.length("zip") > 0, F.col("zip"))).checkpoint()
     joined = lookup_join(pairs, mapping, "zip_code", "left")
     return joined.groupBy("zip").agg(
         F.sum("rides").cast("bigint").alias("rides"),

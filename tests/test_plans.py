@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from cyclewise.plans import loads
+from cyclewise.plans import fleet, loads, models
 from cyclewise.plans import station_reports as sr
 from cyclewise.plans import usage_reports as ur
 from tests.conftest import tables_dir
@@ -54,6 +54,25 @@ def test_monthly_averages_scan_once(spark):
     assert len(scans) == 1
 
 
+ONE_PASS = [
+    ur.monthly_growth, ur.daily_rides_rolling_week, ur.zip_code_activity, sr.popular_stations_report,
+    sr.top_station_overlap, models.daily_demand_forecast, fleet.bikes_away_peak, fleet.season_weather_report,
+]
+
+
+@pytest.mark.parametrize("job", ONE_PASS, ids=[j.__name__ for j in ONE_PASS])
+def test_reads_the_ride_log_once(spark, job):
+    """What a job stored on the way counts as its one read."""
+    plan = plan_of(job(spark, tables_dir("sf0.01")))
+    stored = "Scan ExistingRDD" in plan
+    assert len(re.findall(r"^Location: .*trip_log\.parquet", plan, re.M)) == (0 if stored else 1)
+
+
+def test_median_counts_durations_before_the_last_shuffle(spark):
+    plan = plan_of(ur.travel_time_by_day_part(spark, tables_dir("sf0.01")))
+    assert re.search(r"hashpartitioning\(day_part#\d+, travel_time#\d+L", plan)
+
+
 def test_top_lists_use_a_heap(spark):
     plan = plan_of(sr.popular_stations_report(spark, tables_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan
