@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cyclewise.workspace import shared_dir
+
 
 def named(name: str) -> Column:
     """The column called exactly ``name``, dots and backticks included."""
@@ -29,6 +31,13 @@ def append(df: DataFrame, result: Column, schema: StructType) -> DataFrame:
     )
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a different number in each row, stored so that it stays the same
+    however often the rows are read."""
+    shared_dir(df.sparkSession)
+    return df.withColumn(name, F.monotonically_increasing_id()).checkpoint()
+
+
 def in_slices(batches: Iterator, work: Callable[..., pa.Array], rows: int = 256) -> Iterator[pa.Array]:
     """``work`` on the columns of all ``batches``, a few rows at a time.
 

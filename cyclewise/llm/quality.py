@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from cyclewise.llm.columns import append, in_slices, named
+from cyclewise.llm.columns import append, in_slices, named, numbered
 from cyclewise.operators.joins import lookup_join
 from cyclewise.workspace import shared_dir
 
@@ -235,6 +235,88 @@ def _scorer(rows, order: int):
     return score
 
 
+def _word_counts(texts: DataFrame, row: str) -> DataFrame:
+    """(row, lang, word, times) for the different words of each text."""
+    schema = pa.schema([("row", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("times", pa.int64())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                for key, text, lang in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns)):
+                    own = Counter((text or "").split())
+                    columns = [pa.array(own, pa.string()), pa.array(own.values(), pa.int64())]
+                    same = [pa.repeat(pa.scalar(v, t), len(own)) for v, t in ((key, pa.int64()), (lang, pa.string()))]
+                    yield pa.RecordBatch.from_arrays([*same, *columns], schema=schema)
+
+    return texts.select(row, "text", "lang").mapInArrow(count, "row long, lang string, word string, times long")
+
+
+def _spread_join(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` joined to ``table``, whose column ``uses`` says how many rows have each key.
+
+    Fewer than a thousand keys can each have over a thousandth of the rows. Those are
+    broadcast, so no task gets all rows of a common one.
+    """
+    total = table.agg(F.sum("uses")).first()[0] or 0
+    common = F.col("uses") * 1000 > total
+    often, seldom = (table.filter(c).drop("uses") for c in (common, ~common))
+    return rows.join(F.broadcast(often), on).unionByName(rows.join(seldom, on))
+
+
+def _gram_surprises(wanted: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    """``wanted`` (lang, gram, uses) with ``trusted`` and ``toxic``, what each gram surprises
+    by under the two models of its language; NULL without such a model."""
+    key = ["lang", "side", "gram"]
+    single = F.count_if((F.length("gram") == 1) & F.col("alpha").isNotNull())
+    even = model.groupBy("lang", "side").agg((1 / (1 + single)).alias("chance")).checkpoint()
+    chances = even.withColumn("gram", F.lit(""))
+    context = F.substr("gram", F.lit(1), F.length("gram") - 1)
+    alphas = model.filter("alpha IS NOT NULL").select(*key, "alpha")
+    gammas = model.filter("gamma IS NOT NULL").select("lang", "side", F.col("gram").alias("context"), "gamma")
+    for length in range(1, order + 1):
+        grams_of = wanted.select("lang", F.substr("gram", F.lit(order - length + 1)).alias("gram")).distinct()
+        level = grams_of.join(F.broadcast(even.select("lang", "side")), "lang")
+        level = level.withColumn("context", context).withColumn("shorter", F.substr("gram", F.lit(2)))
+        below = chances.select("lang", "side", F.col("gram").alias("shorter"), F.col("chance").alias("below"))
+        level = level.join(alphas, key, "left").join(gammas, ["lang", "side", "context"], "left")
+        level = level.join(below, ["lang", "side", "shorter"])
+        chance = F.coalesce("alpha", F.lit(0.0)) + F.coalesce("gamma", F.lit(1.0)) * F.col("below")
+        chances = level.select(*key, chance.alias("chance")).checkpoint()
+    sides = [F.max(F.when(F.col("side") == s, -F.log("chance"))).alias(s) for s in (TRUSTED, TOXIC)]
+    return wanted.join(chances.groupBy("lang", "gram").agg(*sides), ["lang", "gram"])
+
+
+def scores_by_join(texts: DataFrame, model: DataFrame, order: int, row: str) -> DataFrame:
+    """(row, model, perplexity, aversion) for each text that has words, as ``Judges`` finds them.
+
+    Words and n-grams are joined to the table of the models, so neither has to fit into
+    memory. ``texts`` has a stored unique number in ``row``.
+    """
+    languages = [r.lang for r in model.filter(F.col("side") == TRUSTED).select("lang").distinct().collect()]
+    every = F.array(*map(F.lit, languages)).cast("array<string>")
+    judged_by = F.when(F.col("lang").isin(languages), F.array("lang")).otherwise(every)
+    words = _word_counts(texts, row).withColumn("lang", F.explode(judged_by))
+    known = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+
+    whole = F.concat(F.lit(BEGIN * (order - 1)), "word", F.lit(END))
+    parts = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda k: F.substr(whole, k, F.lit(order)))
+    spelled = known.select("lang", "word", F.explode(parts).alias("gram"))
+    wanted = spelled.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+    surprises = _gram_surprises(wanted, model, order).checkpoint()
+    sums = _spread_join(spelled, surprises, ["lang", "gram"]).groupBy("lang", "word")
+    sums = sums.agg(F.sum(TRUSTED).alias(TRUSTED), F.sum(TOXIC).alias(TOXIC))
+    excess = F.greatest(F.coalesce(F.col(TRUSTED) - F.col(TOXIC) - 1, F.lit(0.0)), F.lit(0.0))
+    found = known.join(sums.withColumn("excess", excess), ["lang", "word"]).checkpoint()
+
+    n = F.col("times")
+    scored = _spread_join(words, found, ["lang", "word"]).groupBy("row", "lang").agg(
+        F.exp(F.sum(n * F.col(TRUSTED)) / F.sum(n * (F.length("word") + 1))).alias("perplexity"),
+        (F.sum(n * F.col("excess")) / F.sum(n)).alias("aversion"),
+    )
+    best = scored.groupBy("row").agg(F.min(F.struct("perplexity", "aversion", "lang")).alias("s"))
+    return best.select(F.col("row").alias(row), F.col("s.lang").alias("model"), "s.perplexity", "s.aversion")
+
+
 def judge(
     docs: DataFrame,
     labels: DataFrame,
@@ -251,8 +333,8 @@ def judge(
     are NULL or without words, and all texts if none are trusted, have NULL there and are
     kept. Repeated rows are each judged; own columns with the four names are replaced.
 
-    The models sent to the workers hold ``most_grams`` n-grams at most. If there are more,
-    the rarest count as unseen.
+    Models of up to about ``most_grams`` n-grams are sent to the workers. Larger ones stay
+    a table that the words of the documents are joined to; the scores are the same.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -264,28 +346,41 @@ def judge(
     # Equal texts are all learned from, or all held out.
     held_out = (F.col("side") == TRUSTED) & (F.pmod(F.xxhash64("text"), F.lit(2)) == 1)
     counts = count_grams(known.filter(~held_out), order).checkpoint()
-    least = 1
-    while counts.filter(F.col("n") >= least).count() * 2 > most_grams:
-        least *= 2
-    rows = kneser_ney(counts.filter(F.col("n") >= least), order).select("lang", "side", "gram", "alpha", "gamma").toArrow()
-    sent = spark.sparkContext.broadcast(rows)
-    score = _scorer(sent, order)
-
-    trusted = known.filter(held_out).select(score("text", "lang").alias("s")).groupBy("s.model")
-    limits = trusted.agg(
+    model = kneser_ney(counts, order).select("lang", "side", "gram", "alpha", "gamma")
+    scores = f"_{uuid.uuid4().hex}"
+    if counts.count() * 2 <= most_grams:
+        score = _scorer(spark.sparkContext.broadcast(model.toArrow()), order)
+
+        def scored(texts: DataFrame) -> tuple[DataFrame, Column]:
+            return texts, score(named("text"), named("lang"))
+
+    else:
+        model = model.checkpoint()
+
+        def scored(texts: DataFrame) -> tuple[DataFrame, Column]:
+            row = f"{scores}_row"
+            texts = numbered(texts, row)
+            found = scores_by_join(texts, model, order, row).select(row, F.struct(*SCORED.names).alias(scores))
+            return texts.join(found, row, "left").drop(row), F.col(scores)
+
+    trusted, found = scored(known.filter(held_out))
+    limits = trusted.select(found.alias("s")).groupBy("s.model").agg(
         F.percentile_approx("s.perplexity", perplexity_quantile, 10_000).alias("perplexity"),
         F.percentile_approx("s.aversion", aversion_quantile, 10_000).alias("aversion"),
     ).collect()  # one row for each language
-    found = score(named("text"), named("lang"))
+    judged, found = scored(docs)
     kept = ~(_above(found, "perplexity", limits) | _above(found, "aversion", limits))
     result = F.struct(*(found[f.name].alias(f.name) for f in SCORED.fields), kept.alias("kept"))
-    return append(docs, result, JUDGED)
+    return append(judged, result, JUDGED).drop(scores)
 
 
 def _above(found: Column, name: str, limits: list) -> Column:
-    """Whether a score exceeds the limit of its language; never without a score or a limit."""
+    """Whether a score exceeds the limit of its language; never without a score or a limit.
+
+    Sums in another order differ in their last digits, which don't count.
+    """
     limit = F.lit(None).cast("double")
     for row in limits:
         if row["model"] is not None and row[name] is not None:
-            limit = F.when(found["model"] == row["model"], F.lit(row[name])).otherwise(limit)
+            limit = F.when(found["model"] == row["model"], F.lit(row[name] * (1 + 1e-9))).otherwise(limit)
     return F.coalesce(found[name] > limit, F.lit(False))

@@ -103,6 +103,21 @@ def test_quality_of_labelled_documents(spark):
     assert [r.kept for r in quality.judge(docs, labels.limit(0)).collect()] == [True, True]
 
 
+def test_large_quality_models_stay_whole(spark):
+    folder = tables_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    docs = docs.unionByName(spark.createDataFrame([(-1, "Und the la maison", None), (-2, " ", "en"), (-3, None, None)], docs.schema))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    sent, joined = (
+        {r.doc_id: r for r in quality.judge(docs, labels, most_grams=n).drop("text").collect()} for n in (quality.MODEL_GRAMS, 100)
+    )
+    assert len(sent) == len(joined) == docs.count()
+    for key, row in sent.items():
+        assert (joined[key].model, joined[key].kept) == (row.model, row.kept)
+        for name in ("perplexity", "aversion") if row.model else ():
+            assert joined[key][name] == pytest.approx(row[name], rel=1e-6, abs=1e-9)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_pipeline(spark, name):
     folder = tables_dir(name)
