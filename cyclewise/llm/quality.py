@@ -5,14 +5,16 @@ Kneser-Ney. N-grams of all labelled text are counted in Spark, sharded by n-gram
 continuation counts, discounts and back-off weights come from joins of those counts.
 A document is rejected for its perplexity under the model of trusted text in its
 language, or for its aversion: how much likelier its words are in text labelled as
-toxic. Both limits are quantiles over trusted documents of the same language which the
-models didn't learn from.
+toxic. Both limits come from documents of the same language which the models didn't learn
+from: a quantile of trusted ones for perplexity, and for aversion the value that best
+tells toxic from trusted ones.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -28,6 +30,8 @@ from cyclewise.workspace import shared_dir
 
 ORDER = 4
 PERPLEXITY_QUANTILE, AVERSION_QUANTILE = 0.99, 0.98
+# However few toxic texts there are to set a limit, this share of trusted ones lies within it.
+TRUSTED_WITHIN = 0.95
 MODEL_GRAMS = 1_000_000
 HELD_GRAMS = 1 << 17
 KNOWN_WORDS = 1 << 16
@@ -324,6 +328,7 @@ def judge(
     perplexity_quantile: float = PERPLEXITY_QUANTILE,
     aversion_quantile: float = AVERSION_QUANTILE,
     most_grams: int = MODEL_GRAMS,
+    held_half: int = 1,
 ) -> DataFrame:
     """``docs`` (doc_id, text, lang, ...) with ``model``, ``perplexity``, ``aversion`` and ``kept``.
 
@@ -333,6 +338,10 @@ def judge(
     are NULL or without words, and all texts if none are trusted, have NULL there and are
     kept. Repeated rows are each judged; own columns with the four names are replaced.
 
+    The half of the labelled texts that ``held_half`` (0 or 1) names sets the limits, each text
+    counted once; the models learn from the other. ``aversion_quantile`` of the trusted
+    texts is the limit of languages without toxic texts in that half.
+
     Models of up to about ``most_grams`` n-grams are sent to the workers. Larger ones stay
     a table that the words of the documents are joined to; the scores are the same.
     """
@@ -344,7 +353,7 @@ def judge(
     known = lookup_join(docs.select("doc_id", "text", "lang"), marks, "doc_id", "inner")
     known = known.filter("text IS NOT NULL AND lang IS NOT NULL")
     # Equal texts are all learned from, or all held out.
-    held_out = (F.col("side") == TRUSTED) & (F.pmod(F.xxhash64("text"), F.lit(2)) == 1)
+    held_out = F.pmod(F.xxhash64("text"), F.lit(2)) == held_half
     counts = count_grams(known.filter(~held_out), order).checkpoint()
     model = kneser_ney(counts, order).select("lang", "side", "gram", "alpha", "gamma")
     scores = f"_{uuid.uuid4().hex}"
@@ -363,18 +372,41 @@ def judge(
             found = scores_by_join(texts, model, order, row).select(row, F.struct(*SCORED.names).alias(scores))
             return texts.join(found, row, "left").drop(row), F.col(scores)
 
-    trusted, found = scored(known.filter(held_out))
-    limits = trusted.select(found.alias("s")).groupBy("s.model").agg(
-        F.percentile_approx("s.perplexity", perplexity_quantile, 10_000).alias("perplexity"),
-        F.percentile_approx("s.aversion", aversion_quantile, 10_000).alias("aversion"),
-    ).collect()  # one row for each language
+    held, found = scored(known.filter(held_out))
+    limits = _limits(held.select("side", F.xxhash64("text").alias("text"), found.alias("s")), perplexity_quantile, aversion_quantile)
     judged, found = scored(docs)
     kept = ~(_above(found, "perplexity", limits) | _above(found, "aversion", limits))
     result = F.struct(*(found[f.name].alias(f.name) for f in SCORED.fields), kept.alias("kept"))
     return append(judged, result, JUDGED).drop(scores)
 
 
-def _above(found: Column, name: str, limits: list) -> Column:
+def _limits(held: DataFrame, perplexity_quantile: float, aversion_quantile: float) -> list[dict]:
+    """``model`` and its limits of ``perplexity`` and ``aversion``, from held-out (side, text, s)."""
+    texts = held.select("side", "text", "s.*").dropDuplicates(["side", "text", "model"])
+    perplexity, aversion = (F.when(F.col("side") == TRUSTED, F.col(c)) for c in ("perplexity", "aversion"))
+    steps = [k / 1000 for k in range(1001)]
+    found = texts.groupBy("model").agg(
+        F.percentile_approx(perplexity, perplexity_quantile, 10_000).alias("perplexity"),
+        F.percentile_approx(aversion, aversion_quantile, 10_000).alias("aversion"),
+        F.percentile_approx(aversion, steps, 10_000).alias("trusted"),
+        F.percentile_approx(F.when(F.col("side") == TOXIC, F.col("aversion")), steps, 10_000).alias("toxic"),
+    )
+    limits = [row.asDict() for row in found.collect()]  # one row for each language
+    for row in limits:
+        if row["trusted"] and row["toxic"]:
+            row["aversion"] = dividing_value(row["trusted"], row["toxic"])
+    return limits
+
+
+def dividing_value(trusted: list[float], toxic: list[float]) -> float:
+    """The value that the largest share of ``toxic`` and the smallest share of ``trusted``
+    exceed; at least ``TRUSTED_WITHIN`` of ``trusted`` don't. Both are in order."""
+    least = trusted[math.ceil(TRUSTED_WITHIN * len(trusted)) - 1]
+    options = sorted({v for v in chain(trusted, toxic) if v >= least})
+    return max(options, key=lambda v: bisect_right(trusted, v) / len(trusted) - bisect_right(toxic, v) / len(toxic))
+
+
+def _above(found: Column, name: str, limits: list[dict]) -> Column:
     """Whether a score exceeds the limit of its language; never without a score or a limit.
 
     Sums in another order differ in their last digits, which don't count.

@@ -103,6 +103,25 @@ def test_quality_of_labelled_documents(spark):
     assert [r.kept for r in quality.judge(docs, labels.limit(0)).collect()] == [True, True]
 
 
+@pytest.mark.parametrize("half", [0, 1])
+def test_toxic_documents_of_every_language(spark, half):
+    folder = tables_dir("sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    found = quality.judge(docs.select("doc_id", "text", "lang"), labels, held_half=half).join(labels, "doc_id")
+    shares = found.filter("lang IS NOT NULL AND (toxic = 1 OR quality = 1)").groupBy("lang", "toxic")
+    kept = {(r.lang, r.toxic): r.kept for r in shares.agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert len(kept) >= 8
+    assert all(share < 0.05 if toxic else share > 0.95 for (_, toxic), share in kept.items())
+
+
+def test_copies_do_not_set_a_limit(spark):
+    rows = [("trusted", k, ("en", 5.0, k / 10_000)) for k in range(100)] + [("trusted", 100, ("en", 90.0, 0.9))] * 50
+    schema = "side string, text long, s struct<model string, perplexity double, aversion double>"
+    (limit,) = quality._limits(spark.createDataFrame(rows, schema), 0.98, 0.98)
+    assert limit["perplexity"] == 5.0 and limit["aversion"] < 0.01
+    assert quality.dividing_value([0.0] * 97 + [0.5, 0.6, 0.7], [0.1, 0.2, 0.3]) == 0.0
+
+
 def test_large_quality_models_stay_whole(spark):
     folder = tables_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
