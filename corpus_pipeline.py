@@ -7,10 +7,13 @@ the documents table; the last one returns their token ids.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.llm import bpe, decontamination, jobs, quality, secret_scan, simhash
+from cyclewise.llm.columns import numbered
 from cyclewise.workspace import new_location
 
 
@@ -27,10 +30,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first row of each group of near duplicates, whatever its doc_id."""
+    row = f"_{uuid.uuid4().hex}"
+    rows = numbered(docs, row)
+    groups = simhash.near_duplicates(rows, shingle=3, distance=3, key=row)
+    first = groups.filter(F.col(row) == F.col("component_id")).select(row)
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

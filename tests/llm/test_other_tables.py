@@ -137,6 +137,15 @@ def test_large_quality_models_stay_whole(spark):
             assert joined[key][name] == pytest.approx(row[name], rel=1e-6, abs=1e-9)
 
 
+def test_distinct_documents_with_null_and_repeated_ids(spark):
+    texts = ["one red fox ran home", "two blue whales sing low", "three old maps burn", "four new roads end here"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[3]), (None, texts[3]), (8, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_pipeline(spark, name):
     folder = tables_dir(name)
