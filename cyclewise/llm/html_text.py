@@ -33,7 +33,7 @@ SAMPLE_PAGES = 300
 STEPS = 300
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|head)\b[^>]*>.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
@@ -41,8 +41,9 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 NAME_WORDS = re.compile(r"[a-z]+")
 # Elements that don't end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements without an end tag.
-EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements without an end tag, and the head: its end tag may be left out, and what can stand
+# in it has no text or is skipped.
+EMPTY = set("area base br col embed head hr img input link meta param source track wbr".split())
 # Elements that an equal element closes when it is opened again.
 REOPENED = set("p li dt dd tr td th option".split())
 

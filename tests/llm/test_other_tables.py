@@ -69,6 +69,13 @@ def test_blocks_of_a_page():
     assert html_text.blocks("") == []
 
 
+@pytest.mark.parametrize("end", ["</head><body>", "<body>", "</head>", ""])
+def test_pages_whose_head_has_no_end_tag(end):
+    page = f"<html><head><meta charset=utf-8><title>t</title><style>s</style><link href=x>{end}<header>a</header><p>b"
+    body = ["body"] if "body" in end else []
+    assert html_text.blocks(page) == [(["html", *body, "header"], "a"), (["html", *body, "p"], "b")]
+
+
 def test_main_text_of_held_out_pages(spark):
     pages = spark.read.parquet(f"{tables_dir('sf0.01')}/pages.parquet")
     taught = F.pmod(F.xxhash64("html"), F.lit(2)) == 0
