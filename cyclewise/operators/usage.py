@@ -226,11 +226,11 @@ def travel_time_stats(trips: DataFrame) -> DataFrame:
 def rides_per_user_day(trip_log: DataFrame) -> DataFrame:
     """Distribution of distinct rides per rider-day code.
 
-    Exact repeats of a whole usage row count once. Rows are shuffled by rider-day
-    code once, which serves both the removal of repeats and the count.
+    Rows of one ride id are one ride, also when a later file sends it again. Rows are
+    shuffled by rider-day code once, which serves both the removal of repeats and the count.
     """
-    distinct_rows = trip_log.filter(F.col("user_day_code").isNotNull()).repartition("user_day_code").distinct()
-    per_code = distinct_rows.groupBy("user_day_code").agg(F.count(F.lit(1)).alias("n"))
+    coded = trip_log.filter(F.col("user_day_code").isNotNull()).select("user_day_code", "_id")
+    per_code = coded.repartition("user_day_code").distinct().groupBy("user_day_code").agg(F.count(F.lit(1)).alias("n"))
     dist = per_code.groupBy("n").agg(F.count(F.lit(1)).alias("user_days"))
     return dist.select(
         F.col("n").cast("bigint").alias("rides_in_day"),

@@ -177,7 +177,7 @@ USAGE_LINE_VALIDATION_SQL = (
     + """)
       OR NOT (json_type(j, '$.unplug_hourTime') = 'NULL'
               OR (json_type(j, '$.unplug_hourTime') = 'OBJECT'
-                  AND json_type(j, '$.unplug_hourTime."$date"') = 'VARCHAR')) THEN 'bad_type'
+                  AND coalesce(json_type(j, '$.unplug_hourTime."$date"') IN ('VARCHAR', 'NULL'), false))) THEN 'bad_type'
   END AS reason FROM p
 )
 SELECT source_file, line_no, CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason,

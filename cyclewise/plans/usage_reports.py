@@ -315,9 +315,8 @@ def rides_per_user_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RIDES_PER_USER_DAY_SQL = """SELECT n AS rides_in_day, count(*) AS user_days, n * count(*) AS rides
-FROM (SELECT user_day_code, count(*) AS n
-      FROM (SELECT DISTINCT * FROM trip_log WHERE user_day_code IS NOT NULL) d
-      GROUP BY user_day_code) c
+FROM (SELECT user_day_code, count(DISTINCT _id) AS n
+      FROM trip_log WHERE user_day_code IS NOT NULL GROUP BY user_day_code) c
 GROUP BY n"""
 
 

@@ -6,7 +6,7 @@ then checked in order; the first failing check names the reason:
 1. ``bad_json``    - after trimming, the line is not one JSON object;
 2. ``missing_key`` - one of the usage keys is absent (a JSON null is present);
 3. ``bad_type``    - an integer key holds a non-number or a fractional number,
-   or ``unplug_hourTime`` is neither null nor an object with a ``$date`` text.
+   or ``unplug_hourTime`` is neither null nor an object whose ``$date`` is text or null.
 
 Accepted lines normalise to the trips columns; ``_id`` may be a text or an
 object ``{"$oid": text}``, integer-valued numbers such as ``512.0`` become
@@ -92,7 +92,7 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
         bad_int = bad_int | ~F.coalesce(integral, F.lit(False))
     when_type = F.col(_type("unplug_hourTime"))
     good_time = (when_type == "VOID") | (
-        when_type.startswith("OBJECT") & (F.coalesce(F.col("t_date"), F.lit("")) == "STRING")
+        when_type.startswith("OBJECT") & F.coalesce(F.col("t_date").isin("STRING", "VOID"), F.lit(False))
     )
     reason = (
         F.when(~is_object, F.lit("bad_json"))

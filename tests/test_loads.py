@@ -4,16 +4,19 @@ store every row exactly once."""
 from __future__ import annotations
 
 import collections
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from cyclewise.plans import loads
-from cyclewise.schemas import TRIP_COLUMNS
+from cyclewise.operators import usage
+from cyclewise.plans import fleet, loads
+from cyclewise.schemas import REQUIRED_KEYS, TRIP_COLUMNS, USAGE_LINES
 from cyclewise.sources import tables
 from cyclewise.sources import usage_lines as ul
+from cyclewise.streaming import jobs as streaming
 from tests.compare import assert_same, rows_of_spark
 from tests.conftest import duck, tables_dir
 
@@ -128,3 +131,30 @@ def test_strict_validation_fails_on_rejects(spark):
     )
     with pytest.raises(ValueError):
         loads.validate_usage_lines(spark, lines, tempfile.mkdtemp(prefix="strict-") + "/out", strict=True)
+
+
+def test_ride_without_departure_time_is_accepted_everywhere(spark, tmp_path):
+    """A JSON null under $date is a ride whose departure isn't known: accepted, merged, restated."""
+    d = str(tmp_path)
+    log = tables.trip_log(spark, tables_dir("odd")).filter("unplug_hourTime.`$date` LIKE '2019-11-%'").limit(1)
+    log.write.parquet(f"{d}/trip_log.parquet")
+    stored = log.first()
+    # Made-up lines for the test: one sends the stored ride again without its time, one lacks the key.
+    ride = {"_id": stored["_id"], **dict.fromkeys(REQUIRED_KEYS[1:]), "unplug_hourTime": {"$date": None}}
+    lines = [("201912_Usage_Fleet_r2.json", 1, json.dumps(ride)),
+             ("201912_Usage_Fleet_r2.json", 2, json.dumps(ride | {"_id": "x", "unplug_hourTime": {}}))]
+    spark.createDataFrame(lines, USAGE_LINES).write.parquet(f"{d}/usage_lines.parquet")
+    for job in (loads.usage_line_validation, streaming.streaming_usage_validation):
+        assert {r.line_no: r.reason for r in job(spark, d).collect()} == {1: None, 2: "bad_type"}
+    merged = loads.usage_redelivery_upsert(spark, d).collect()
+    assert [(r.ride_id, r.year, r.hour) for r in merged] == [(stored["_id"], None, None)]
+    months = {r.month: (r.rides_before, r.rides_after) for r in fleet.redelivery_restatement(spark, d).collect()}
+    assert months["11"] == (1, None)
+
+
+def test_ride_sent_again_in_a_later_file_is_one_ride(spark):
+    log = tables.trip_log(spark, tables_dir("odd")).filter("user_day_code IS NOT NULL").limit(1)
+    again = log.withColumn("source_file", F.lit("201912_Usage_Later.json")).withColumn("travel_time", F.lit(7).cast("long"))
+    other = log.withColumn("_id", F.lit("another ride"))
+    found = usage.rides_per_user_day(log.unionByName(log).unionByName(again).unionByName(other)).collect()
+    assert [tuple(r) for r in found] == [(2, 1, 2)]
