@@ -18,6 +18,7 @@ from cyclewise.llm import (
     decontamination,
     html_text,
     language,
+    mixing,
     quality,
     secret_scan,
     simhash,
@@ -142,3 +143,14 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of at least 0.95."""
     return vectors.near_vectors(table(spark, tables_dir, "embeddings"), least=0.95)
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document a mix of one and a half times all words takes, with its
+    sources weighing 3, 1 and 2 in turn."""
+    docs = table(spark, tables_dir, "documents")
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    weights = mixing.repeating_weights(docs, [3.0, 1.0, 2.0])
+    mixed = mixing.mix_sources(sized, weights, size=F.col("size"), share=1.5, most=2.0)
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copy: total + copy["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.transform("copies", lambda c: c["shard"]).alias("shards"))
