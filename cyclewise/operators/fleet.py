@@ -111,6 +111,16 @@ def ride_ends(trip_log: DataFrame) -> DataFrame:
     return found.filter("station_id IS NOT NULL AND second IS NOT NULL")
 
 
+def observed_stock(states: DataFrame) -> DataFrame:
+    """(station_id, observed, bikes): docked bikes at each time that a station is listed with
+    them; of several entries of one time, the first in the list counts."""
+    seen = states.filter("id IS NOT NULL AND dock_bikes IS NOT NULL").select(
+        F.col("id").alias("station_id"), tp.clock_seconds(F.col("snapshot_time")).alias("observed"), "pos", "dock_bikes"
+    )
+    seen = seen.filter("observed IS NOT NULL").groupBy("station_id", "observed")
+    return seen.agg(F.min(F.struct("pos", "dock_bikes"))["dock_bikes"].alias("bikes"))
+
+
 def stock_reconciliation(trip_log: DataFrame, states: DataFrame) -> DataFrame:
     """Each change of a station's docked bikes against the rides since the last snapshot.
 
@@ -119,13 +129,8 @@ def stock_reconciliation(trip_log: DataFrame, states: DataFrame) -> DataFrame:
     station is spread over its dates; a snapshot stands on each date since the one before.
     """
     shared_dir(trip_log.sparkSession)
-    seen = states.filter("id IS NOT NULL AND dock_bikes IS NOT NULL").select(
-        F.col("id").alias("station_id"), tp.clock_seconds(F.col("snapshot_time")).alias("observed"), "pos", "dock_bikes"
-    )
-    seen = seen.filter("observed IS NOT NULL").groupBy("station_id", "observed")
-    stock = seen.agg(F.min(F.struct("pos", "dock_bikes"))["dock_bikes"].alias("bikes"))
     by_time = Window.partitionBy("station_id").orderBy("observed")
-    stock = stock.select(
+    stock = observed_stock(states).select(
         "station_id",
         "observed",
         F.lag("observed").over(by_time).alias("previous"),

@@ -95,3 +95,33 @@ def connected_components(trips: DataFrame, min_rides: int = 5) -> DataFrame:
         F.col("label").cast("int").alias("component"),
         F.col("size").cast("bigint").alias("size"),
     )
+
+
+def fastest_paths(trip_log: DataFrame, min_rides: int = 5) -> DataFrame:
+    """(from_station, to_station, seconds, rides, direct_seconds): the shortest riding time
+    between any two stations, with changes of bike on the way, and the fewest rides for it.
+
+    A link needs ``min_rides`` rides and takes their lower median. Every round joins the paths
+    known so far end to end, so paths of n links take log2(n) rounds. The tables have one
+    row per pair of stations, whatever the number of rides.
+    """
+    shared_dir(trip_log.sparkSession)
+    ends = [F.col("idunplug_station").alias("a"), F.col("idplug_station").alias("b")]
+    rides = trip_log.select("_id", *ends, "travel_time").filter("a <> b AND travel_time > 0").distinct()
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY travel_time)").cast("long")
+    links = rides.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), median.alias("direct_seconds"))
+    links = links.filter(F.col("n") >= min_rides).drop("n").checkpoint()
+    # Seconds and rides in one number, so that the smallest one is the fastest with the fewest rides.
+    unit = 1 << 20
+    paths, known = links.select("a", "b", (F.col("direct_seconds") * unit + 1).alias("cost")), None
+    while known != (known := tuple(paths.agg(F.count("cost"), F.sum(F.col("cost").cast("decimal(38,0)"))).first())):
+        onward = paths.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("cost").alias("more"))
+        joined = paths.join(onward, "b").filter("a <> c").select("a", F.col("c").alias("b"), (F.col("cost") + F.col("more")).alias("cost"))
+        paths = paths.unionByName(joined).groupBy("a", "b").agg(F.min("cost").alias("cost")).checkpoint()
+    return paths.join(links, ["a", "b"], "left").select(
+        F.col("a").alias("from_station"),
+        F.col("b").alias("to_station"),
+        F.floor(F.col("cost") / unit).alias("seconds"),
+        (F.col("cost") % unit).cast("int").alias("rides"),
+        "direct_seconds",
+    )
