@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.operators.components import component_labels
+from cyclewise.operators.joins import lookup_join
 from cyclewise.workspace import shared_dir
 
 
@@ -101,9 +102,9 @@ def fastest_paths(trip_log: DataFrame, min_rides: int = 5) -> DataFrame:
     """(from_station, to_station, seconds, rides, direct_seconds): the shortest riding time
     between any two stations, with changes of bike on the way, and the fewest rides for it.
 
-    A link needs ``min_rides`` rides and takes their lower median. Every round joins the paths
-    known so far end to end, so paths of n links take log2(n) rounds. The tables have one
-    row per pair of stations, whatever the number of rides.
+    A link needs ``min_rides`` rides and takes their lower median. Every round extends the paths
+    that the last one found or shortened by one link. The tables have one row per pair of
+    stations, whatever the number of rides.
     """
     shared_dir(trip_log.sparkSession)
     ends = [F.col("idunplug_station").alias("a"), F.col("idplug_station").alias("b")]
@@ -113,11 +114,16 @@ def fastest_paths(trip_log: DataFrame, min_rides: int = 5) -> DataFrame:
     links = links.filter(F.col("n") >= min_rides).drop("n").checkpoint()
     # Seconds and rides in one number, so that the smallest one is the fastest with the fewest rides.
     unit = 1 << 20
-    paths, known = links.select("a", "b", (F.col("direct_seconds") * unit + 1).alias("cost")), None
-    while known != (known := tuple(paths.agg(F.count("cost"), F.sum(F.col("cost").cast("decimal(38,0)"))).first())):
-        onward = paths.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("cost").alias("more"))
-        joined = paths.join(onward, "b").filter("a <> c").select("a", F.col("c").alias("b"), (F.col("cost") + F.col("more")).alias("cost"))
-        paths = paths.unionByName(joined).groupBy("a", "b").agg(F.min("cost").alias("cost")).checkpoint()
+    paths = changed = links.select("a", "b", (F.col("direct_seconds") * unit + 1).alias("cost")).checkpoint()
+    steps = paths.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("cost").alias("more"))
+    # A given number keeps Spark from joining small partitions that many paths leave from.
+    tasks = 2 * trip_log.sparkSession.sparkContext.defaultParallelism
+    while changed.limit(1).count():
+        onward = lookup_join(changed.repartition(tasks, "a"), steps, "b", "inner").filter("a <> c")
+        found = onward.groupBy("a", F.col("c").alias("b")).agg(F.min(F.col("cost") + F.col("more")).alias("cost"))
+        known = paths.select("a", "b", F.col("cost").alias("before"))
+        changed = found.join(known, ["a", "b"], "left").filter("before IS NULL OR cost < before").drop("before").checkpoint()
+        paths = paths.unionByName(changed).groupBy("a", "b").agg(F.min("cost").alias("cost")).checkpoint()
     return paths.join(links, ["a", "b"], "left").select(
         F.col("a").alias("from_station"),
         F.col("b").alias("to_station"),

@@ -102,4 +102,6 @@ def nightly_van_plan(trip_log: DataFrame, current: DataFrame) -> DataFrame:
         names = [side["station_id"].to_numpy()[k] for side, k in ((over, a), (under, b))]
         return pd.DataFrame({"date": day["date"].iloc[0], "from_station": names[0], "to_station": names[1], "bikes": sent[a, b]})
 
-    return known.groupBy("date").applyInPandas(plan, "date date, from_station int, to_station int, bikes long")
+    # A given number keeps Spark from joining these small but busy partitions into one.
+    dealt = known.repartition(2 * known.sparkSession.sparkContext.defaultParallelism, "date")
+    return dealt.groupBy("date").applyInPandas(plan, "date date, from_station int, to_station int, bikes long")
