@@ -11,9 +11,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from cyclewise.schemas import RAW_TRIP_LOG, TRIP_COLUMNS
+from cyclewise.schemas import RAW_STATION_FEED, RAW_TRIP_LOG, TRIP_COLUMNS
 from cyclewise.sources import tables
-from cyclewise.streaming import jobs
+from cyclewise.streaming import jobs, silence
 from tests.compare import assert_same, rows_of_spark
 from tests.conftest import duck, tables_dir
 
@@ -23,6 +23,7 @@ CASES = [
     (jobs.streaming_station_latest_state, jobs.STREAMING_STATION_LATEST_STATE_SQL),
     (jobs.streaming_trip_ingest, jobs.STREAMING_TRIP_INGEST_SQL),
     (jobs.streaming_usage_validation, jobs.STREAMING_USAGE_VALIDATION_SQL),
+    (silence.silent_station_alerts, silence.SILENT_STATION_ALERTS_SQL),
 ]
 
 
@@ -71,8 +72,6 @@ def test_running_counts_across_restarts(spark):
 
 
 def test_latest_state_ignores_older_snapshots_arriving_later(spark):
-    from cyclewise.schemas import RAW_STATION_FEED
-
     d = tables_dir("odd")
     feed = tables.station_feed(spark, d)
     files = sorted(r[0] for r in feed.select("source_file").distinct().collect())
@@ -85,3 +84,15 @@ def test_latest_state_ignores_older_snapshots_arriving_later(spark):
     feed.filter(F.col("source_file").isin(older)).write.parquet(os.path.join(target, "part=2"))
     jobs._run(jobs.start_station_latest_state(jobs.stream_table(spark, src, "station_feed", RAW_STATION_FEED), root))
     assert_same(jobs.station_latest_state_result(spark, root), duck(d), jobs.STREAMING_STATION_LATEST_STATE_SQL)
+
+
+def test_alert_opens_and_closes_across_restarts(spark, tmp_path):
+    root, src = str(tmp_path / "alerts"), tmp_path / "feed"
+    # Made-up snapshots: station 2 stops reporting, comes back, and a late line shortens its silence.
+    steps = [([(1, [1, 2]), (2, [1])], [(2, 1, 1, None)]), ([(4, [1]), (5, [2, 1])], [(2, 1, 2, 5)]), ([(3, [2]), (2, [1])], [(1, 2, 1, 4), (2, 1, 1, 3), (2, 3, 1, 5)])]
+    for number, (lines, expected) in enumerate(steps):
+        rows = [(f"2019-01-0{day}T00:00:00.000+0100", [{"id": k} for k in ids], "Test_Stations_201901.json") for day, ids in lines]
+        spark.createDataFrame(rows, RAW_STATION_FEED).write.parquet(str(src / "station_feed.parquet" / f"part={number}"))
+        jobs._run(silence.start_silence_alerts(jobs.stream_table(spark, str(src), "station_feed", RAW_STATION_FEED), root))
+        found = silence.silence_alerts_result(spark, root).collect()
+        assert sorted((r.station_id, r.last_seen.day, r.missed, r.back_at and r.back_at.day) for r in found) == expected
