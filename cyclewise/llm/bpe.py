@@ -11,7 +11,6 @@ is encoded once per worker and looked up afterwards.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import json
 import re
@@ -26,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from cyclewise.llm.columns import append, in_slices, named
+from cyclewise.llm.held import Recent, held
 
 NO_RANK = 1 << 60
 SHORT_WORD = 256
-KNOWN_TEXTS = 1 << 16
+# Twice as many are known at most.
+KNOWN_TEXTS = 1 << 17
 # Added to the code of a byte that ends a word.
 ENDING = 0x100
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -60,22 +61,6 @@ def part_reader(suffix: str) -> Callable[[str], str]:
     return read
 
 
-class _Known(dict):
-    """Results by text, worked out when first asked for; emptied when it is full."""
-
-    def __init__(self, work: Callable):
-        super().__init__()
-        self.work = work
-
-    def __missing__(self, text: str):
-        result = self.work(text)
-        if len(text) <= SHORT_WORD:
-            if len(self) >= KNOWN_TEXTS:
-                self.clear()
-            self[text] = result
-        return result
-
-
 class Bpe:
     """Encoder and decoder for one vocabulary file."""
 
@@ -93,8 +78,9 @@ class Bpe:
         cuts = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.cut = re.compile(f"({'|'.join(cuts)})") if cuts else None
         self.words = regex.compile(WORDS)
-        self.runs = _Known(lambda run: array("I", self._run(run)).tobytes())
-        self.merged = _Known(self.merge)
+        self.runs = Recent(lambda run: array("I", self._run(run)).tobytes(), KNOWN_TEXTS, SHORT_WORD)
+        # Most words are runs of their own and known as such.
+        self.merged = Recent(self.merge, KNOWN_TEXTS // 8, SHORT_WORD)
 
     def encode(self, text: str) -> array:
         """Token ids of ``text``, without added begin or end tokens."""
@@ -169,10 +155,9 @@ class Bpe:
         return [p for p in parts if p is not None]
 
 
-@functools.lru_cache(maxsize=4)
 def codec(path: str) -> Bpe:
-    """One encoder per vocabulary file and Python process."""
-    return Bpe(path)
+    """The encoder for a vocabulary file, made once per Python process."""
+    return held(("bpe", path), lambda: Bpe(path))
 
 
 ENCODED = StructType([StructField("token_ids", BinaryType()), StructField("decoded", StringType())])

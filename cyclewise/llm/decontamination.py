@@ -12,7 +12,7 @@ so memory doesn't grow with the benchmark.
 
 from __future__ import annotations
 
-import functools
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from cyclewise.llm.columns import append, in_slices, named
+from cyclewise.llm.held import held
 from cyclewise.workspace import shared_dir
 
 WINDOW = 13
@@ -144,11 +145,6 @@ class Automaton:
         return spans, keys
 
 
-@functools.lru_cache(maxsize=1)
-def _built(shard: int, items) -> Automaton:
-    return Automaton(items.value[0], items.value[1])
-
-
 SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
 FOUND = StructType(
     [
@@ -181,7 +177,7 @@ def find_overlaps(
     for shard in range(shards):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         sent = spark.sparkContext.broadcast(([(r.item_id, bytes(r.text)) for r in own.toLocalIterator()], window))
-        found = _pass(sent, shard)(named(text))
+        found = _pass(sent)(named(text))
         if shard:
             before = F.struct(*(F.col(f.name) for f in FOUND.fields))
             found = _merge(before, found)
@@ -192,9 +188,11 @@ def find_overlaps(
     return joined
 
 
-def _pass(sent, shard: int):
+def _pass(sent):
+    name = uuid.uuid4().hex
+
     def found(texts: pa.Array) -> pa.Array:
-        automaton = _built(shard, sent)
+        automaton = held(name, lambda: Automaton(*sent.value))
         out = []
         for value in texts.cast(pa.binary()).to_pylist():
             own = words(value or b"")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from cyclewise.llm.columns import append, in_slices, named, numbered
+from cyclewise.llm.held import Recent, held
 from cyclewise.operators.joins import lookup_join
 from cyclewise.workspace import shared_dir
 
@@ -163,23 +164,17 @@ class Judge:
 
     def __init__(self, trusted: GramModel, toxic: GramModel | None):
         self.trusted, self.toxic = trusted, toxic
-        self.known: dict[str, complex] = {}
+        self.known = Recent(self._word, KNOWN_WORDS // 2, LONGEST_KNOWN)
 
     def _word(self, word: str) -> complex:
         own = grams(word, self.trusted.order)
         surprise = self.trusted.surprise(own)
         # Only words that are clearly likelier in toxic text count.
         excess = max(0.0, surprise - self.toxic.surprise(own) - 1) if self.toxic else 0.0
-        found = complex(surprise, excess)
-        if len(word) <= LONGEST_KNOWN:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            self.known[word] = found
-        return found
+        return complex(surprise, excess)
 
     def score(self, words: list[str]) -> tuple[float, float]:
-        known = self.known
-        total = sum([known.get(w) or self._word(w) for w in words])
+        total = sum(map(self.known.__getitem__, words))
         characters = sum(map(len, words)) + len(words)
         return math.exp(total.real / characters), total.imag / len(words)
 
@@ -216,17 +211,13 @@ SCORED = StructType(
     [StructField("model", StringType()), StructField("perplexity", DoubleType()), StructField("aversion", DoubleType())]
 )
 JUDGED = StructType([*SCORED.fields, StructField("kept", BooleanType())])
-_LOADED: dict[str, Judges] = {}
 
 
 def _scorer(rows, order: int):
     name = uuid.uuid4().hex
 
     def scored(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        if name not in _LOADED:
-            _LOADED.clear()
-            _LOADED[name] = Judges(rows.value, order)
-        judges = _LOADED[name]
+        judges = held(name, lambda: Judges(rows.value, order))
         found = [judges.score(*pair) for pair in zip(texts.to_pylist(), langs.to_pylist())]
         columns = list(zip(*found)) or [(), (), ()]
         kinds = (pa.string(), pa.float64(), pa.float64())

@@ -9,6 +9,8 @@ SQL functions inside Spark's JVM.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +51,22 @@ RULES = (
 SPANS = "array<struct<start: int, order: int, kind: string, end: int>>"
 
 
+#: Long arrays are worked on in parts of this many elements. Adding to an array copies it, so
+#: the time for one long array would grow with the square of its length.
+PART = 256
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _parts(items: Column) -> Column:
+    """``items`` as an array of arrays of up to ``PART`` elements."""
+    count = F.ceil(F.size(items) / PART).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda k: F.slice(items, (k - 1) * PART + 1, F.lit(PART)))
+
+
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """Spans of the leftmost non-overlapping matches of ``rule``, in code points.
 
@@ -67,7 +85,13 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), F.concat(found["spans"], kept).alias("spans"))
 
     none = F.array().cast(SPANS)
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+
+    def add_part(found: Column, part: Column) -> Column:
+        start = F.struct(found["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(part, start, add, lambda own: F.struct(own["at"].alias("at"), F.concat(found["spans"], own["spans"]).alias("spans")))
+
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    found = F.aggregate(_let(pieces, _parts), start, add_part)["spans"]
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
@@ -108,30 +132,39 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, rules=RULES, text:
 
     All rows stay, repeated ones included; an own column named spans is replaced.
     """
+    blob, own = (f"_{uuid.uuid4().hex}" for _ in range(2))
     found = (
         ledger.filter(F.col("rule").isin([r.name for r in rules]) & (F.size("spans") > 0))
-        .groupBy(F.col("blob").alias("_blob"))
-        .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("_spans"))
+        .groupBy(F.col("blob").alias(blob))
+        .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias(own))
     )
-    keyed = versions.withColumn("_key", F.sha2(F.coalesce(named(text), F.lit("")), 256))
-    joined = keyed.join(found, F.col("_key") == F.col("_blob"), "left")
-    spans = F.coalesce("_spans", F.array().cast(SPANS))
-    result = F.struct(spans.alias("spans"))
-    return append(joined.drop("_key", "_blob"), result, joined.select(result.alias("r")).schema["r"].dataType).drop("_spans")
+    joined = versions.withColumn(blob, F.sha2(F.coalesce(named(text), F.lit("")), 256)).join(found, blob, "left")
+    result = F.struct(F.coalesce(own, F.array().cast(SPANS)).alias("spans"))
+    return append(joined.drop(blob), result, joined.select(result.alias("r")).schema["r"].dataType).drop(own)
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with every span replaced by ``mark``; overlapping spans are one."""
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        fresh = span["start"] >= done["at"]
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"]).alias("out"),
-        )
+    def cut_part(done: Column, part: Column) -> Column:
+        """Append what ``part`` covers; only that piece of the text is searched for its spans."""
+        end = F.greatest(done["at"], F.coalesce(F.array_max(F.transform(part, lambda s: s["end"])), F.lit(0)))
+
+        def cut_piece(piece: Column) -> Column:
+            def cut(own: Column, span: Column) -> Column:
+                gap = F.substr(piece, own["at"] - done["at"] + 1, F.greatest(span["start"] - own["at"], F.lit(0)))
+                fresh = span["start"] >= own["at"]
+                return F.struct(
+                    F.greatest(own["at"], span["end"]).alias("at"),
+                    F.when(fresh, F.concat(own["out"], gap, F.lit(mark))).otherwise(own["out"]).alias("out"),
+                )
+
+            start = F.struct(done["at"].alias("at"), F.lit("").alias("out"))
+            return F.aggregate(part, start, cut, lambda own: F.struct(own["at"].alias("at"), F.concat(done["out"], own["out"]).alias("out")))
+
+        return _let(F.substr(text, done["at"] + 1, end - done["at"]), cut_piece)
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     return F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(spans, start, cut, lambda d: F.concat(d["out"], F.substr(text, d["at"] + 1)))
+        F.aggregate(_parts(spans), start, cut_part, lambda d: F.concat(d["out"], F.substr(text, d["at"] + 1)))
     )

@@ -163,3 +163,16 @@ def test_pipeline(spark, name):
     assert out.filter("text RLIKE '[0-9a-f]{32,}'").count() == 0
     texts = [r.text for r in out.filter("text IS NOT NULL").select("text").collect()]
     assert len({hashlib.sha256(t.encode()).digest() for t in texts}) >= 0.99 * len(texts)
+
+
+def test_pipeline_stages_keep_own_columns(spark):
+    folder = tables_dir("odd")
+    names = ["hits", "item_ids", "n_words", "model", "perplexity", "kept", "spans", "_key", "token.ids"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n_chars", F.lit(7).cast("long"))
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names[:-1]})
+    docs = docs.withColumnRenamed("_key", "token.ids")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        own = kept.filter("doc_id IS NOT NULL").limit(20).collect()
+        assert own and all(r[n] == f"{n}{r.doc_id}" for r in own for n in names[:-2]) and own[0]["token.ids"] == f"_key{own[0].doc_id}"
