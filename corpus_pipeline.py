@@ -13,42 +13,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.llm import bpe, decontamination, jobs, quality, secret_scan, simhash
-from cyclewise.llm.columns import numbered
+from cyclewise.llm.columns import named, numbered
 from cyclewise.workspace import new_location
 
 
-def _columns(kept: DataFrame, docs: DataFrame) -> DataFrame:
+def _name() -> str:
+    return f"_{uuid.uuid4().hex}"
+
+
+def _packed(docs: DataFrame, name: str) -> DataFrame:
+    """What the stages read of ``docs``, and all but the text as one column called ``name``,
+    so that a stage's results can't replace columns of the documents."""
+    rest = F.struct(*(named(c) for c in docs.columns if c != "text"))
+    return docs.select(rest.alias(name), "doc_id", "text", "lang")
+
+
+def _unpacked(kept: DataFrame, name: str, docs: DataFrame) -> DataFrame:
     """``kept`` with the columns of ``docs``, and lengths that match its texts."""
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    own = {c: F.col(name)[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in own:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        own["n_chars"] = F.coalesce(length, own["n_chars"])
+    return kept.select(*(own[c].alias(c) for c in docs.columns))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language looks poor or toxic."""
-    return quality.judge(docs, jobs.table(spark, tables_dir, "labels")).filter("kept").select(*docs.columns)
+    own = _name()
+    judged = quality.judge(_packed(docs, own), jobs.table(spark, tables_dir, "labels"))
+    return _unpacked(judged.filter("kept"), own, docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first row of each group of near duplicates, whatever its doc_id."""
-    row = f"_{uuid.uuid4().hex}"
+    row = _name()
     rows = numbered(docs, row)
     groups = simhash.near_duplicates(rows, shingle=3, distance=3, key=row)
     first = groups.filter(F.col(row) == F.col("component_id")).select(row)
-    return rows.join(first, row, "left_semi").select(*docs.columns)
+    return rows.join(first, row, "left_semi").select(*map(named, docs.columns))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages to a twentieth or more; cut
     passages out of the others."""
-    found = decontamination.find_overlaps(docs, jobs.table(spark, tables_dir, "benchmark"))
-    return _columns(decontamination.remove_overlaps(found, jobs.CONTAMINATED_SHARE), docs)
+    own = _name()
+    found = decontamination.find_overlaps(_packed(docs, own), jobs.table(spark, tables_dir, "benchmark"))
+    return _unpacked(decontamination.remove_overlaps(found, jobs.CONTAMINATED_SHARE), own, docs)
 
 
 def safe_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets by a mark."""
-    found = secret_scan.findings_by_path(docs, secret_scan.scan_unseen(docs))
-    return _columns(found.withColumn("text", secret_scan.redact(F.col("text"), F.col("spans"))), docs)
+    own = _name()
+    found = secret_scan.findings_by_path(_packed(docs, own), secret_scan.scan_unseen(docs))
+    return _unpacked(found.withColumn("text", secret_scan.redact(F.col("text"), F.col("spans"))), own, docs)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
