@@ -31,10 +31,14 @@ FEATURES = PATH_BUCKETS + WORD_BUCKETS + MEASURES
 HIDDEN = 16
 SAMPLE_PAGES = 300
 STEPS = 300
+RUN_BLOCKS = 40
 
+# No part of a tag can run past the next "<" outside quotes, so a page full of tags that never
+# end is still read in one pass.
+ATTRIBUTES = r"""((?:[^<>"']|"[^"]*"|'[^']*')*+)"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>"
+    rf"|<(/?)([a-zA-Z][^\s<>/]*+){ATTRIBUTES}>",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -79,22 +83,22 @@ def blocks(page: str) -> list[tuple[list[str], str]]:
     for token in TOKEN.finditer(page):
         text.append(page[at : token.start()])
         at = token.end()
-        if not token[3]:
+        if not token[4]:
             continue
-        tag = token[3].lower()
+        tag = token[4].lower()
         if tag in INLINE:
             continue
         close()
         if tag in EMPTY:
             continue
-        if token[2]:
+        if token[3]:
             depth = next((k for k in range(len(path) - 1, -1, -1) if path[k][0] == tag), None)
             if depth is not None:
                 del path[depth:]
             continue
         if tag in REOPENED and path and path[-1][0] == tag:
             path.pop()
-        own = " ".join(a or b or c for a, b, c in NAMES.findall(token[4])) if "=" in token[4] else ""
+        own = " ".join(a or b or c for a, b, c in NAMES.findall(token[5])) if "=" in token[5] else ""
         path.append((tag, " ".join([tag, *NAME_WORDS.findall(own.lower())])))
     text.append(page[at:])
     close()
@@ -114,11 +118,11 @@ def _path_features(path: tuple[str, ...]) -> np.ndarray:
 
 
 def features(path: list[str], text: str) -> np.ndarray:
-    """A block's tag path, up to eight hashed words from all over it, and measures."""
+    """A block's tag path, the shares of its hashed words, and measures."""
     row = _path_features(tuple(path)).copy()
     words = text.split()
-    for word in words[:: 1 + len(words) // 8]:
-        row[PATH_BUCKETS + _bucket(word, WORD_BUCKETS)] += 1 / 8
+    hashed = np.fromiter((_bucket(word, WORD_BUCKETS) for word in words), np.int64, len(words))
+    row[PATH_BUCKETS:-MEASURES] = np.bincount(hashed, minlength=WORD_BUCKETS) / max(1, len(words))
     stops = text.count(". ") + 1
     row[-MEASURES:] = min(len(text), 2000) / 2000, min(stops, 20) / 20, stops / (1 + len(words)), len(words) > 10
     return row
@@ -141,8 +145,11 @@ class Labeller:
         self.weights = {way: rng.normal(0, 0.08, shape).astype(np.float32) for way in ("ahead", "back")}
         self.weights["out"] = rng.normal(0, 0.1, 2 * HIDDEN + 1).astype(np.float32)
 
-    def _run(self, way: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of (pages, blocks, features); a masked block keeps the state before it."""
+    def _run(self, way: str, x: np.ndarray, mask: np.ndarray, learn: bool) -> tuple[np.ndarray, list]:
+        """Hidden states of (pages, blocks, features); a masked block keeps the state before it.
+
+        What gradients need of each step is kept only to ``learn``.
+        """
         w = self.weights[way]
         pages, length, _ = x.shape
         given = x @ w[:FEATURES] + w[-1]
@@ -155,7 +162,8 @@ class Labeller:
             g = np.tanh(z[:, 3 * HIDDEN :])
             m = mask[:, t, None]
             new = f * c + i * g
-            saved.append((t, h, c, i, f, o, g, new, m))
+            if learn:
+                saved.append((t, h, c, i, f, o, g, new, m))
             c = np.where(m, new, c)
             h = np.where(m, o * np.tanh(new), h)
             states[:, t] = h
@@ -163,17 +171,17 @@ class Labeller:
 
     def chances(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """The chance of each block to be main text."""
-        return self._forward(x, mask)[0]
+        return self._forward(x, mask, learn=False)[0]
 
-    def _forward(self, x, mask):
-        runs = {way: self._run(way, x, mask) for way in ("ahead", "back")}
+    def _forward(self, x, mask, learn):
+        runs = {way: self._run(way, x, mask, learn) for way in ("ahead", "back")}
         both = np.concatenate([runs["ahead"][0], runs["back"][0]], axis=2)
         out = self.weights["out"]
         return 1 / (1 + np.exp(-(both @ out[:-1] + out[-1]))), both, runs
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray, known: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss over the ``known`` blocks."""
-        chance, both, runs = self._forward(x, mask)
+        chance, both, runs = self._forward(x, mask, learn=True)
         error = np.where(known, chance - labels, 0).astype(np.float32) / max(known.sum(), 1)
         out = self.weights["out"]
         grads = {"out": np.append(np.einsum("pt,pth->h", error, both), error.sum())}
@@ -200,6 +208,8 @@ class Labeller:
 
 def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Feature rows of several pages as one array, and which of its blocks are real."""
+    if len(pages) == 1:
+        return pages[0][None], np.ones((1, len(pages[0])), bool)
     x = np.zeros((len(pages), max(map(len, pages)), FEATURES), np.float32)
     mask = np.zeros(x.shape[:2], bool)
     for k, rows in enumerate(pages):
@@ -233,16 +243,25 @@ def renamed(page: list[tuple[list[str], str]], rng: np.random.Generator) -> tupl
     return np.stack(rows), labels
 
 
-def train(pages: list[str], steps: int = STEPS, seed: int = 0) -> Labeller:
-    """A labeller for pages like these; Adam over ``steps`` random batches."""
+def some_run(page: list, rng: np.random.Generator, length: int) -> list:
+    """Up to ``length`` blocks in a row from anywhere on the page, its two ends more often."""
+    start = int(rng.integers(-length // 2, len(page)))
+    return page[min(max(start, 0), max(len(page) - length, 0)) :][:length]
+
+
+def train(pages: list[str], steps: int = STEPS, seed: int = 0, run_blocks: int = RUN_BLOCKS) -> Labeller:
+    """A labeller for pages like these; Adam over ``steps`` random batches.
+
+    Each step sees runs of up to ``run_blocks`` blocks of random pages.
+    """
     rng, model = np.random.default_rng(seed), Labeller(seed)
-    parsed = [found[:40] for p in pages if (found := blocks(p))]
+    parsed = [found for p in pages if (found := blocks(p))]
     if not parsed:
         return model
     mean = {k: np.zeros_like(w) for k, w in model.weights.items()}
     spread = {k: np.zeros_like(w) for k, w in model.weights.items()}
     for step in range(1, steps + 1):
-        chosen = [parsed[k] for k in rng.integers(0, len(parsed), 16)]
+        chosen = [some_run(parsed[k], rng, run_blocks) for k in rng.integers(0, len(parsed), 16)]
         made = [renamed(p, rng) for p in chosen]
         x, mask = padded([rows for rows, _ in made])
         labels, known = np.zeros(mask.shape), np.zeros(mask.shape, bool)
@@ -258,11 +277,17 @@ def train(pages: list[str], steps: int = STEPS, seed: int = 0) -> Labeller:
 
 
 def fit(pages: DataFrame, column: str = "html", sample: int = SAMPLE_PAGES, longest: int = 1 << 16) -> Labeller:
-    """Train on up to ``sample`` pages of at most ``longest`` characters, those with the
-    smallest hashes; pages whose markup names no article or other part teach nothing."""
-    page = named(column)
+    """Train on up to ``sample`` different pages of at most ``longest`` characters, those with the
+    smallest hashes; pages whose markup names no article or other part teach nothing.
+
+    A limit on the hashes, set by the number of pages, leaves a few times the sample to
+    sort and send, whatever the size of the table.
+    """
+    share = min(1.0, 4 * sample / max(1, pages.count()))
+    page, place = named(column), F.xxhash64("page")
     few = pages.filter(F.length(page) <= longest).select(page.alias("page"))
-    rows = few.orderBy(F.xxhash64("page"), "page").limit(sample).collect()
+    few = few.filter(place <= int((2 * share - 1) * ((1 << 63) - 1024))).distinct()
+    rows = few.orderBy(place, "page").limit(sample).collect()
     return train([r.page for r in rows])
 
 
@@ -278,7 +303,10 @@ def main_texts(pages: list[str], model: Labeller, cells: int = 1 << 14) -> list[
     parsed = {}
     for k, page in enumerate(pages):
         if found := blocks(page):
-            parsed[k] = _Parsed([text for _, text in found], np.stack([features(p, t) for p, t in found]))
+            rows = np.empty((len(found), FEATURES), np.float32)
+            for row, (path, text) in zip(rows, found):
+                row[:] = features(path, text)
+            parsed[k] = _Parsed([text for _, text in found], rows)
     order = sorted(parsed, key=lambda k: len(parsed[k].texts))
     while order:
         longest = len(parsed[order[-1]].texts)

@@ -6,6 +6,7 @@ All conversations, pages and labels here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import time
 
 import corpus_pipeline
 import numpy as np
@@ -76,6 +77,14 @@ def test_pages_whose_head_has_no_end_tag(end):
     assert html_text.blocks(page) == [(["html", *body, "header"], "a"), (["html", *body, "p"], "b")]
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a \"'", "<script ", "<!", "<?x", "<p class='", "<!-- x", "&#", "</p"])
+def test_long_pages_of_broken_markup(piece):
+    """Made-up pages: tags that never end must not make the rest be read again for each."""
+    started = time.time()
+    html_text.main_texts([piece * (10**6 // len(piece))], html_text.Labeller())
+    assert time.time() - started < 20
+
+
 def test_main_text_of_held_out_pages(spark):
     pages = spark.read.parquet(f"{tables_dir('sf0.01')}/pages.parquet")
     taught = F.pmod(F.xxhash64("html"), F.lit(2)) == 0
