@@ -78,9 +78,9 @@ class Bpe:
         cuts = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.cut = re.compile(f"({'|'.join(cuts)})") if cuts else None
         self.words = regex.compile(WORDS)
-        self.runs = Recent(lambda run: array("I", self._run(run)).tobytes(), KNOWN_TEXTS, SHORT_WORD)
-        # Most words are runs of their own and known as such.
-        self.merged = Recent(self.merge, KNOWN_TEXTS // 8, SHORT_WORD)
+        # Merging a word takes much longer than cutting a run into words.
+        self.merged = Recent(lambda word: array("I", self.merge(word)).tobytes(), KNOWN_TEXTS, SHORT_WORD)
+        self.runs = Recent(self._run, KNOWN_TEXTS // 2, SHORT_WORD)
 
     def encode(self, text: str) -> array:
         """Token ids of ``text``, without added begin or end tokens."""
@@ -93,17 +93,16 @@ class Bpe:
         """The tokens of ``ids`` in order, special ones included, joined by a space."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
-    def _run(self, run: str) -> list[int]:
-        out: list[int] = []
+    def _run(self, run: str) -> bytes:
+        out: list[bytes] = []
         for part in self.cut.split(run) if self.cut else [run]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(array("I", [self.special[part]]).tobytes())
                 continue
             # Lower case is taken character by character, so no sigma is final.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(plain):
-                out.extend(self.merged[word])
-        return out
+            out.extend(map(self.merged.__getitem__, self.words.findall(plain)))
+        return b"".join(out)
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word: adjacent parts are joined in order of rank, leftmost first."""
