@@ -27,7 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    # "local-cluster" has executors of its own and needs a shared folder like any cluster.
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )
