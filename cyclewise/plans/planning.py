@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewise.operators import demand, fleet, idle, network, sequences, vans
+from cyclewise.operators import communities, demand, fleet, idle, network, sequences, vans
 from cyclewise.plans.fleet import TIMED_CTE, _time_sql
 from cyclewise.plans.sql_views import STATES_CTE, with_views
 from cyclewise.plans.station_reports import current_dimension
@@ -26,6 +26,12 @@ def fastest_station_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.fastest_paths(tables.trip_log(spark, tables_dir))
 
 
+def flow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of stations that exchange most of their rides among themselves, as districts
+    for planning and van crews."""
+    return communities.flow_communities(tables.trips(spark, tables_dir))
+
+
 def demand_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weeks in which a station's demand moved to a new level."""
     return demand.demand_changepoints(tables.trip_log(spark, tables_dir))
