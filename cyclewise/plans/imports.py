@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewise.functions.digests import row_digest
 from cyclewise.schemas import CODE_BOOK
 from cyclewise.sources.stations import read_station_files
 from cyclewise.sources.trips import read_usage_files
@@ -28,7 +29,7 @@ def import_files(spark: SparkSession, usage: list[str], stations: list[str], cod
             rows = kept.unionByName(read(spark, paths)) if paths else kept
         else:
             rows = read(spark, paths)
-        rows.write.parquet(table_path(target, name))
+        rows.write.option("compression", "zstd").parquet(table_path(target, name))
     labels = spark.read.schema(CODE_BOOK).option("mode", "FAILFAST").json(codes)
     labels.write.parquet(table_path(target, "code_book"))
     write_marker(spark, f"{target}/_SUCCESS")
@@ -42,7 +43,8 @@ def file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = spark.read.parquet(table_path(tables_dir, name))
         if "source_file" not in rows.columns:
             rows = rows.withColumn("source_file", F.lit(CODES))
-        different = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+        content = row_digest([c for c in rows.columns if c != "source_file"])
+        different = rows.groupBy("source_file", content.alias("content")).agg(F.count(F.lit(1)).alias("n"))
         counted = different.groupBy(F.col("source_file").alias("file_name")).agg(
             F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         )
