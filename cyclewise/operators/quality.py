@@ -1,8 +1,8 @@
 """Data-quality checks of the usage log and the snapshot feed.
 
-Audits that need "distinct whole rows" first aggregate by every column
+Audits that need "distinct whole rows" first aggregate by a digest of every column
 (repeated lines collapse map-side), then roll the groups up per file, so the
-log is shuffled once whatever the number of measures.
+log is shuffled once whatever the number of measures, and without its texts.
 """
 
 from __future__ import annotations
@@ -11,33 +11,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.functions import timeparts as tp
+from cyclewise.functions.digests import row_digest
 from cyclewise.schemas import RAW_TRIP, TRIP_COLUMNS
 from cyclewise.sources.trips import usage_period
 from cyclewise.operators.usage import ride_count
 
 
-def _sum_if(cond: Column, weight: str = "n") -> Column:
-    return F.sum(F.when(cond, F.col(weight)).otherwise(F.lit(0))).cast("bigint")
-
-
 def trip_quality_audit(trip_log: DataFrame) -> DataFrame:
     """Per usage file: rows, missing values, unknown codes, late rows, repeats."""
-    cols = [f.name for f in RAW_TRIP.fields] + ["source_file"]
-    groups = trip_log.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     d = F.col("unplug_hourTime").getField("$date")
     period = usage_period(F.col("source_file"))
-    late = d.isNotNull() & (
-        F.concat(tp.year_of(d), tp.month_of(d)) != F.coalesce(period, F.lit(""))
-    )
+    faults = {
+        "null_time": d.isNull(),
+        "null_user_type": F.col("user_type").isNull(),
+        "null_age": F.col("ageRange").isNull(),
+        "null_station": F.col("idunplug_station").isNull() | F.col("idplug_station").isNull(),
+        "bad_user_type": ~F.col("user_type").between(0, 3),
+        "bad_age": ~F.col("ageRange").between(0, 6),
+        "late_rows": F.concat(tp.year_of(d), tp.month_of(d)) != F.coalesce(period, F.lit("")),
+    }
+    # Equal rows have the same faults, so these fit beside the digest, one bit each.
+    bits = {name: 1 << k for k, name in enumerate(faults)}
+    found = sum((F.when(faults[name], bit).otherwise(0) for name, bit in bits.items()), F.lit(0))
+    digest = row_digest([f.name for f in RAW_TRIP.fields])
+    groups = trip_log.groupBy("source_file", found.alias("faults"), digest.alias("row")).agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_with(bit: int) -> Column:
+        return F.sum(F.when(F.col("faults").bitwiseAND(bit) != 0, F.col("n")).otherwise(0)).cast("bigint")
+
     return groups.groupBy("source_file").agg(
         F.sum("n").cast("bigint").alias("rows"),
-        _sum_if(d.isNull()).alias("null_time"),
-        _sum_if(F.col("user_type").isNull()).alias("null_user_type"),
-        _sum_if(F.col("ageRange").isNull()).alias("null_age"),
-        _sum_if(F.col("idunplug_station").isNull() | F.col("idplug_station").isNull()).alias("null_station"),
-        _sum_if(F.col("user_type").isNotNull() & ~F.col("user_type").between(0, 3)).alias("bad_user_type"),
-        _sum_if(F.col("ageRange").isNotNull() & ~F.col("ageRange").between(0, 6)).alias("bad_age"),
-        _sum_if(late).alias("late_rows"),
+        *(rows_with(bit).alias(name) for name, bit in bits.items()),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
 

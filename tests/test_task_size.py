@@ -43,3 +43,11 @@ def test_counting_imported_rows_shuffles_digests(spark, tmp_path):
     keys = _shuffle_keys(counts)
     assert keys and not any("user_day_code" in line for line in keys)
     assert [tuple(r) for r in counts.collect()] == [("trip_log", "201901_Usage_Fleet.json", 80, 40)]
+
+
+def test_audit_shuffles_digests_instead_of_rows(spark):
+    audit = quality.trip_quality_audit(_log(spark).union(_log(spark)))
+    keys = _shuffle_keys(audit)
+    assert keys and not any("user_day_code" in line for line in keys)
+    row = audit.first()
+    assert (row.rows, row.repeated_rows, row.null_user_type, row.late_rows) == (80, 40, 80, 40)
