@@ -6,13 +6,18 @@ Times are compared in seconds as written, without any zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewise.functions import timeparts as tp
 from cyclewise.functions.timeparts import DAY, HOUR
 from cyclewise.workspace import shared_dir
 
+#: Rows that one task sorts at a time, about 100 MB of ride ends.
+SORTED_ROWS = 500_000
+
 
 def _departure() -> Column:
     return F.col("unplug_hourTime").getField("$date")
@@ -121,6 +126,12 @@ def observed_stock(states: DataFrame) -> DataFrame:
     return seen.agg(F.min(F.struct("pos", "dock_bikes"))["dock_bikes"].alias("bikes"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks over which to spread ``rows`` that each task sorts: more rows take more tasks,
+    not more memory in each."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / SORTED_ROWS))
+
+
 def stock_reconciliation(trip_log: DataFrame, states: DataFrame) -> DataFrame:
     """Each change of a station's docked bikes against the rides since the last snapshot.
 
@@ -142,6 +153,7 @@ def stock_reconciliation(trip_log: DataFrame, states: DataFrame) -> DataFrame:
     marks = marks.withColumn("second", F.least("observed", (F.col("day") + 1) * DAY - 1))
     ends = ride_ends(trip_log).filter("ride_id IS NOT NULL").withColumn("day", F.floor(F.col("second") / DAY))
     both = ends.unionByName(marks, allowMissingColumns=True)
+    both = both.repartition(task_count(trip_log.sparkSession, 2 * trip_log.count()), "station_id", "day")
     # Backwards in time; at the same second, a snapshot includes the ride.
     backwards = Window.partitionBy("station_id", "day").orderBy(
         F.desc("second"), F.col("ride_id").isNotNull(), F.desc("observed")

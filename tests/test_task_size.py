@@ -51,3 +51,9 @@ def test_audit_shuffles_digests_instead_of_rows(spark):
     assert keys and not any("user_day_code" in line for line in keys)
     row = audit.first()
     assert (row.rows, row.repeated_rows, row.null_user_type, row.late_rows) == (80, 40, 80, 40)
+
+
+def test_more_sorted_rows_take_more_tasks(spark):
+    few, many = fleet.task_count(spark, 1_000), fleet.task_count(spark, 300_000_000)
+    assert few == spark.sparkContext.defaultParallelism
+    assert 300_000_000 / many <= fleet.SORTED_ROWS
