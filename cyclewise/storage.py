@@ -68,8 +68,14 @@ def next_version_path(spark: SparkSession, root: str) -> str:
 
 
 def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version under ``root`` and return its path."""
+    """Write ``df`` as the next version under ``root`` and return its path.
+
+    A partitioned table is dealt out by partition first: each task sorts what it writes,
+    and so sorts a few files' worth of rows, however much one scan task reads.
+    """
     path = next_version_path(df.sparkSession, root)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -57,3 +57,10 @@ def test_more_sorted_rows_take_more_tasks(spark):
     few, many = fleet.task_count(spark, 1_000), fleet.task_count(spark, 300_000_000)
     assert few == spark.sparkContext.defaultParallelism
     assert 300_000_000 / many <= fleet.SORTED_ROWS
+
+
+def test_partitioned_version_is_dealt_out_by_partition(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 4).select("id", F.lit("2019").alias("year"), F.format_string("%02d", F.col("id") % 2).alias("month"))
+    path = write_new_version(rows, str(tmp_path), partition_by=["year", "month"])
+    assert [len(_files(spark, path, m)) for m in ("00", "01")] == [1, 1]
+    assert spark.read.parquet(path).count() == 400
