@@ -168,7 +168,7 @@ def start_trip_ingest(raw: DataFrame, root: str, trigger: dict | None = None) ->
     The file sink records committed files in its own log, so a restarted
     query neither loses nor repeats rows, and readers see only committed files.
     """
-    trips = normalize_trips(raw).select([f.name for f in TRIPS.fields])
+    trips = normalize_trips(raw).select([f.name for f in TRIPS.fields]).hint("rebalance", "year", "month")
     return (
         _writer(trips, root, trigger or {"availableNow": True})
         .format("parquet")

@@ -64,3 +64,14 @@ def test_partitioned_version_is_dealt_out_by_partition(spark, tmp_path):
     path = write_new_version(rows, str(tmp_path), partition_by=["year", "month"])
     assert [len(_files(spark, path, m)) for m in ("00", "01")] == [1, 1]
     assert spark.read.parquet(path).count() == 400
+
+
+def test_ingested_rides_are_dealt_out_by_month(spark, tmp_path):
+    arriving = f"{tmp_path}/arriving"
+    _log(spark).repartition(4).write.parquet(arriving)
+    stream = spark.readStream.schema(RAW_TRIP_LOG).option("maxFilesPerTrigger", 100).parquet(arriving)
+    start_trip_ingest(stream, f"{tmp_path}/out").awaitTermination()
+    stored = f"{tmp_path}/out/trips"
+    assert read_trips(spark, stored).count() == 40
+    batches = len([n for n in child_names(spark, f"{stored}/_spark_metadata") if n.isdigit()])
+    assert batches == 1 and [len(_files(spark, stored, m)) for m in ("01", "02")] == [1, 1]
