@@ -7,6 +7,7 @@ the last one: a worker that starts on another job lets go of what the one before
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Hashable
 from typing import Any
 
@@ -16,11 +17,19 @@ _HELD: dict[Hashable, Any] = {}
 def held(name: Hashable, make: Callable[[], Any]) -> Any:
     """What ``make`` returned when this worker last asked for ``name``, or returns now."""
     if name not in _HELD:
-        _HELD.clear()
+        let_go()
         _HELD[name] = make()
     return _HELD[name]
 
 
+def let_go() -> None:
+    """Free what this worker holds, at once: such objects often refer to themselves, and would
+    otherwise stay beside the next ones until Python happens to look for them."""
+    if _HELD:
+        _HELD.clear()
+        gc.collect()
+
+
 class Recent(dict):
     """Results of ``work`` by text. When ``size`` are known, those not asked for since the
     last time are dropped; texts longer than ``longest`` are never kept."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from cyclewise.llm.columns import append, in_slices, named, numbered
-from cyclewise.llm.held import Recent, held
+from cyclewise.llm.held import Recent, held, let_go
 from cyclewise.operators.joins import lookup_join
 from cyclewise.workspace import shared_dir
 
@@ -59,6 +59,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
         found.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         words: dict[tuple, Counter] = defaultdict(Counter)
         found: dict[tuple, Counter] = defaultdict(Counter)
 
