@@ -245,8 +245,12 @@ def remove_overlaps(docs: DataFrame, share: float = 0.05, text: str = "text") ->
     """What stays of documents from ``find_overlaps``: those of whose words items cover
     ``share`` or more go as a whole, the others lose the hit words.
 
-    The columns that ``find_overlaps`` added are dropped.
+    The columns that ``find_overlaps`` added are dropped. What it found is stored first:
+    a task that also searched the texts, for the filter and again for the spans, would need
+    a Python worker for each of these steps at the same time.
     """
+    shared_dir(docs.sparkSession)
+    docs = docs.checkpoint()
 
     @F.arrow_udf(StringType())
     def cut(texts: pa.Array, hits: pa.Array) -> pa.Array:

@@ -11,6 +11,8 @@ import gc
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _HELD: dict[Hashable, Any] = {}
 
 
@@ -24,10 +26,12 @@ def held(name: Hashable, make: Callable[[], Any]) -> Any:
 
 def let_go() -> None:
     """Free what this worker holds, at once: such objects often refer to themselves, and would
-    otherwise stay beside the next ones until Python happens to look for them."""
+    otherwise stay beside the next ones until Python happens to look for them. Arrow returns
+    the room of earlier batches, too."""
     if _HELD:
         _HELD.clear()
         gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 class Recent(dict):
