@@ -10,7 +10,13 @@ or object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Into how many parts the rows of one partition are dealt.
+PARTS = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,15 +73,27 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     return f"{root}/v={max(taken) + 1 if taken else 1}"
 
 
+def deal_out(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` dealt out over tasks by partition, for a partitioned write.
+
+    Each task sorts what it writes. Spark splits a large partition only between the tasks
+    that its rows come from, and one of those can read millions of rows of a single month.
+    So the rows of a partition are dealt into parts by their hash; small parts share a task.
+    """
+    part = f"_{uuid.uuid4().hex}"
+    dealt = df.withColumn(part, F.pmod(F.xxhash64(*df.columns), F.lit(PARTS)))
+    return dealt.hint("rebalance", *partition_by, part).drop(part)
+
+
 def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version under ``root`` and return its path.
 
-    A partitioned table is dealt out by partition first: each task sorts what it writes,
-    and so sorts a few files' worth of rows, however much one scan task reads.
+    A partitioned table is dealt out by partition first, so a task sorts a few files' worth
+    of rows, however much one scan task reads.
     """
     path = next_version_path(df.sparkSession, root)
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        df = deal_out(df, partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -66,6 +66,19 @@ def test_partitioned_version_is_dealt_out_by_partition(spark, tmp_path):
     assert spark.read.parquet(path).count() == 400
 
 
+def test_rows_of_one_month_from_one_task_are_sorted_in_several(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 1).select("id", F.lit("2019").alias("year"), F.lit("05").alias("month"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # so few rows would otherwise share a task
+    try:
+        path = write_new_version(rows, str(tmp_path), partition_by=["year", "month"])
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(_files(spark, path, "05")) > 1
+    assert spark.read.parquet(path).count() == 400
+
+
 def test_ingested_rides_are_dealt_out_by_month(spark, tmp_path):
     arriving = f"{tmp_path}/arriving"
     _log(spark).repartition(4).write.parquet(arriving)
